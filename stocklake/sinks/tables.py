@@ -36,9 +36,12 @@ def write_new(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> Non
     writer.parquet(path)
 
 
-def create_if_absent(spark: SparkSession, path: str, schema: StructType) -> None:
+def create_if_absent(spark: SparkSession, path: str, schema: StructType, partition_by: Sequence[str] = ()) -> None:
     """Create an empty table with ``schema``; an existing table is left alone."""
-    spark.createDataFrame([], schema).write.mode("ignore").parquet(path)
+    writer = spark.createDataFrame([], schema).write.mode("ignore")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
 
 
 def read_stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
