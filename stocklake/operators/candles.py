@@ -13,7 +13,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stocklake.functions.times import ntz_micros
 from stocklake.operators.latest import newest_per_key
 
 BAR_TIE_BREAK = ["close", "high", "low", "open", "volume"]
@@ -47,36 +46,40 @@ def daily_candles(bars: DataFrame) -> DataFrame:
 
 
 def day_edges(bars: DataFrame) -> DataFrame:
-    """Per (ticker, date): the first and last bar rows and the number of rows.
-
-    The first row is the earliest ts; equal times go to the latest ``fetched_at``,
-    then the greatest (close, high, low, open, volume), NULLs last.  The last row
-    is the latest ts with the same tie-break.  Both are picked by ``max`` over a
-    struct key (the first one with the time negated), so this is one aggregation
-    with map-side combining rather than two sorted windows over all rows.
+    """Per (ticker, date): the first and last bar rows, how many rows share each of
+    their times, and the number of rows of the day.
+
+    Rows are numbered by ts; rows with equal ts are ordered latest ``fetched_at``
+    first, then greatest (close, high, low, open, volume), NULLs last, in both
+    directions.  So the first row is the best row at the earliest ts and the last
+    row the best row at the latest ts.  Two aggregations with map-side combining
+    (per bar time, then per day) replace two sorted windows over every row.
     """
-    payload = ["ts", "fetched_at", "open", "high", "low", "close", "volume"]
-    ties = [F.col("fetched_at"), *[F.col(c) for c in BAR_TIE_BREAK]]
-    first = F.struct((-ntz_micros("ts")).alias("_k"), *[t.alias(f"_t{i}") for i, t in enumerate(ties)],
-                     F.struct(*payload).alias("row"))
-    last = F.struct(F.col("ts").alias("_k"), *[t.alias(f"_t{i}") for i, t in enumerate(ties)],
+    payload = ["fetched_at", "open", "high", "low", "close", "volume"]
+    best = F.struct(*[F.col(c).alias(f"_t{i}") for i, c in enumerate(["fetched_at", *BAR_TIE_BREAK])],
                     F.struct(*payload).alias("row"))
-    return bars.groupBy("ticker", "date").agg(
-        F.max(first)["row"].alias("first"), F.max(last)["row"].alias("last"),
-        F.count(F.lit(1)).alias("rows"))
+    per_time = bars.groupBy("ticker", "date", "ts").agg(F.max(best)["row"].alias("row"),
+                                                       F.count(F.lit(1)).alias("k"))
+    edge = F.struct(F.col("ts"), F.col("row"), F.col("k"))
+    return per_time.groupBy("ticker", "date").agg(
+        F.min(edge).alias("first"), F.max(edge).alias("last"), F.sum("k").alias("rows"))
+
+
+def _flat(edge, rn_open, rn_close):
+    return F.struct(edge["ts"].alias("ts"), *[edge["row"][c].alias(c) for c in
+                                              ["fetched_at", "open", "high", "low", "close", "volume"]],
+                    rn_open.cast("int").alias("rn_open"), rn_close.cast("int").alias("rn_close"))
 
 
 def edge_rows(edges: DataFrame) -> DataFrame:
     """Each ticker-day's first and last rows with their numbers from the open and
-    from the close; a day with one row gives it once."""
-    n = F.col("rows").cast("int")
-    first = F.struct(F.col("first").alias("row"), F.lit(1).alias("rn_open"), n.alias("rn_close"))
-    last = F.struct(F.col("last").alias("row"), n.alias("rn_open"), F.lit(1).alias("rn_close"))
-    rows = F.when(F.col("rows") == 1, F.array(first)).otherwise(F.array(first, last))
-    out = edges.select("ticker", "date", F.inline(rows))
-    return out.select("ticker", "date", *[F.col("row")[c].alias(c) for c in
-                                          ["ts", "fetched_at", "open", "high", "low", "close", "volume"]],
-                      "rn_open", "rn_close")
+    from the close; when every row of the day shares one time, the first row is
+    also the last and is given once."""
+    n, f, l = F.col("rows"), F.col("first"), F.col("last")
+    first = _flat(f, F.lit(1), n - f["k"] + 1)
+    last = _flat(l, n - l["k"] + 1, F.lit(1))
+    rows = F.when(f["ts"] == l["ts"], F.array(first)).otherwise(F.array(first, last))
+    return edges.select("ticker", "date", F.inline(rows))
 
 
 def edge_rollup(edges: DataFrame) -> DataFrame:
@@ -85,10 +88,10 @@ def edge_rollup(edges: DataFrame) -> DataFrame:
 
     Edge rows that agree on those three merge into one row with the larger high,
     the smaller low and both volumes summed; otherwise each edge row stands
-    alone.  Midday extremes never enter.  Computed per day without a second
+    alone.  Midday extremes never enter.  Computed per day without a further
     shuffle.
     """
-    f, l = F.col("first"), F.col("last")
+    f, l = F.col("first")["row"], F.col("last")["row"]
     same = (f["open"].eqNullSafe(l["open"]) & f["close"].eqNullSafe(l["close"])
             & f["volume"].eqNullSafe(l["volume"]))
 
@@ -100,7 +103,7 @@ def edge_rollup(edges: DataFrame) -> DataFrame:
     merged = candle(f["open"], F.greatest(f["high"], l["high"]), F.least(f["low"], l["low"]), f["close"],
                     f["volume"] + l["volume"])
     other = candle(l["open"], l["high"], l["low"], l["close"], l["volume"])
-    rows = (F.when(F.col("rows") == 1, F.array(single))
+    rows = (F.when(F.col("first")["ts"] == F.col("last")["ts"], F.array(single))
             .when(same, F.array(merged))
             .otherwise(F.array(single, other)))
     return edges.select("ticker", "date", F.inline(rows))
