@@ -122,7 +122,47 @@ def session_hour_start(ts: str = "ts") -> Column:
 
 
 def hourly_candles(bars15: DataFrame) -> DataFrame:
-    """Hourly candles built from 15-minute bars, aligned to the session open."""
-    bucketed = bars15.withColumn("_hour", session_hour_start("ts")).where(F.col("_hour").isNotNull())
-    out = bucketed.groupBy("ticker", "_hour").agg(*candle_aggregates(), F.count(F.lit(1)).cast("int").alias("bars"))
-    return out.withColumnRenamed("_hour", "ts")
+    """Hourly candles built from 15-minute bars, aligned to the session open.
+
+    Bars outside the session fall into a NULL hour group that is dropped after
+    aggregating.  The drop tests an aggregate (``_in_session``) rather than the
+    hour key, so the optimizer keeps it above the aggregation instead of pushing
+    a copy of the time arithmetic (and whatever produced ``ts``) down to the scan.
+    """
+    hour = session_hour_start("ts")
+    bucketed = bars15.withColumn("_hour", hour)
+    out = bucketed.groupBy("ticker", "_hour").agg(
+        *candle_aggregates(), F.count(F.lit(1)).cast("int").alias("bars"),
+        F.max(F.col("_hour").isNotNull()).alias("_in_session"))
+    return out.where(F.col("_in_session")).drop("_in_session").withColumnRenamed("_hour", "ts")
+
+
+def hourly_pairs(compact: DataFrame) -> DataFrame:
+    """Per (ticker, hour start): the stored hourly bar next to the hourly candle built
+    from the 15-minute bars of that hour, from one pass over both intervals.
+
+    ``compact`` holds one row per (ticker, interval, ts).  Hourly bars keep their
+    own start as the hour; 15-minute bars go to their session hour.  Only hours
+    with both an hourly bar and at least one 15-minute bar are kept.
+    """
+    is_hour = F.col("interval") == F.lit("1h")
+    is_quarter = F.col("interval") == F.lit("15m")
+    hour = F.when(is_hour, F.col("ts")).when(is_quarter, session_hour_start("ts"))
+    q_ts = F.when(is_quarter, F.col("ts"))
+
+    def quarter(c):
+        return F.when(is_quarter, F.col(c))
+
+    def hourly(c):
+        return F.when(is_hour, F.col(c))
+
+    grouped = compact.withColumn("_hour", hour).groupBy("ticker", "_hour").agg(
+        F.struct(F.min_by(quarter("open"), q_ts).alias("open"), F.max(quarter("high")).alias("high"),
+                 F.min(quarter("low")).alias("low"), F.max_by(quarter("close"), q_ts).alias("close"),
+                 F.sum(quarter("volume")).cast("double").alias("volume")).alias("resampled"),
+        F.struct(*[F.max(hourly(c)).cast("double").alias(c) for c in ["open", "high", "low", "close", "volume"]])
+        .alias("hourly"),
+        F.count_if(is_hour).alias("_hourly_bars"), F.count_if(is_quarter).alias("_quarter_bars"),
+        F.max(F.col("_hour").isNotNull()).alias("_in_hour"))
+    paired = grouped.where(F.col("_in_hour") & (F.col("_hourly_bars") > 0) & (F.col("_quarter_bars") > 0))
+    return paired.select("ticker", F.col("_hour").alias("ts"), "hourly", "resampled")

@@ -97,7 +97,7 @@ class LoadReport:
 
 
 def load_intraday(bar_feed: DataFrame, ticker_master: DataFrame, target: str,
-                  rejects: str) -> LoadReport:
+                  rejects: str, files_per_partition: int = 4) -> LoadReport:
     """Append cleaned 15-minute bars of universe tickers to ``target``.
 
     Rows with a missing or unreadable time go to ``rejects`` with the reason;
@@ -115,12 +115,15 @@ def load_intraday(bar_feed: DataFrame, ticker_master: DataFrame, target: str,
     good = good.observe(seen_good, F.count(F.lit(1)).alias("n"))
     bad = bad.observe(seen_bad, F.count(F.lit(1)).alias("n"))
     tables.append(bad, rejects)
+    good = tables.cluster_for_write(good, ["interval", "date"], spread_by=["ticker", "ts", "fetched_at"],
+                                    files_per_partition=files_per_partition)
     tables.append(good, target, partition_by=["interval", "date"])
     stored, rejected = seen_good.get["n"], seen_bad.get["n"]
     return LoadReport(stored + rejected, stored, rejected, target, rejects)
 
 
-def load_hourly(bar_feed: DataFrame, ticker_master: DataFrame, target: str) -> LoadReport:
+def load_hourly(bar_feed: DataFrame, ticker_master: DataFrame, target: str,
+                files_per_partition: int = 4) -> LoadReport:
     """Append every universe ticker's hourly bars to ``target``, all or nothing.
 
     A missing or unreadable time anywhere in the input fails the write job
@@ -135,7 +138,8 @@ def load_hourly(bar_feed: DataFrame, ticker_master: DataFrame, target: str) -> L
                F.raise_error(F.concat(F.lit("unreadable bar time for "), F.coalesce("ticker", F.lit("?")),
                                       F.lit(": "), F.coalesce("Datetime", F.lit("NULL")))))
         .otherwise(F.col("Datetime")))
-    rows = _bar_columns(checked, volume_or_null)
+    rows = tables.cluster_for_write(_bar_columns(checked, volume_or_null), ["interval", "date"],
+                                    spread_by=["ticker", "ts", "fetched_at"], files_per_partition=files_per_partition)
     seen = Observation("hourly")
     tables.append(rows.observe(seen, F.count(F.lit(1)).alias("n")), target,
                   partition_by=["interval", "date"])
@@ -210,6 +214,8 @@ def bar_latest_revision(spark: SparkSession, base_dir: str) -> DataFrame:
     partitioned by interval and date."""
     compact = latest_revision(read_table(spark, base_dir, "bar_feed"))
     target = f"{work_path(spark, 'compact-bars')}/bars"
-    tables.write_new(compact.withColumn("date", F.to_date("ts")), target, partition_by=["interval", "date"])
+    # one row per bar: a day's compacted bars are bounded by tickers x bars per session
+    dated = tables.cluster_for_write(compact.withColumn("date", F.to_date("ts")), ["interval", "date"])
+    tables.write_new(dated, target, partition_by=["interval", "date"])
     stored = schemas.StructType(schemas.COMPACT_BARS.fields + [schemas.StructField("date", schemas.DT)])
     return tables.read_stored(spark, target, stored).select(*schemas.COMPACT_BARS.names)

@@ -25,7 +25,8 @@ def rollup_daily(bars: DataFrame, target: str) -> None:
     Only dates present in ``bars`` are replaced, so rerunning a day, or a late
     landing of an old day, is idempotent and other days stay as stored.
     """
-    tables.overwrite_partitions(candles.daily_candles(bars), target, partition_by=["date"])
+    daily = tables.cluster_for_write(candles.daily_candles(bars), ["date"])   # one candle per ticker a day
+    tables.overwrite_partitions(daily, target, partition_by=["date"])
 
 
 def sector_of(ticker_master: DataFrame) -> DataFrame:
@@ -58,7 +59,7 @@ def daily_edge_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     edges = candles.day_edges(_stored_bars(spark, base_dir))
     target = f"{work_path(spark, 'edge-rollup')}/daily_bars"
-    tables.append(candles.edge_rollup(edges), target, partition_by=["date"])
+    tables.append(tables.cluster_for_write(candles.edge_rollup(edges), ["date"]), target, partition_by=["date"])
     return tables.read_stored(spark, target, schemas.DAILY_BARS)
 
 
@@ -79,17 +80,15 @@ def hourly_resample(spark: SparkSession, base_dir: str) -> DataFrame:
 FIELDS = ["open", "high", "low", "close", "volume"]
 
 
-def reconcile_intervals(hourly: DataFrame, resampled: DataFrame) -> DataFrame:
+def reconcile_intervals(compact: DataFrame) -> DataFrame:
     """Hourly bars whose fields disagree with hourly candles built from 15-minute bars.
 
     Unpaired bars are ignored.  Two values differ when exactly one is NULL or when
     they differ by more than 1e-9 of the larger magnitude.
     """
-    h = hourly.select("ticker", "ts", F.struct(*[F.col(c).cast("double").alias(c) for c in FIELDS]).alias("h"))
-    r = resampled.select("ticker", "ts", F.struct(*[F.col(c).cast("double").alias(c) for c in FIELDS]).alias("r"))
-    pairs = h.join(r, on=["ticker", "ts"], how="inner")
-    cells = F.array(*[F.struct(F.lit(c).alias("field"), F.col("h")[c].alias("hourly_value"),
-                               F.col("r")[c].alias("resampled_value")) for c in FIELDS])
+    pairs = candles.hourly_pairs(compact)
+    cells = F.array(*[F.struct(F.lit(c).alias("field"), F.col("hourly")[c].alias("hourly_value"),
+                               F.col("resampled")[c].alias("resampled_value")) for c in FIELDS])
     long = pairs.select("ticker", "ts", F.inline(cells))
     a, b = F.col("hourly_value"), F.col("resampled_value")
     differ = ((a.isNull() != b.isNull())
@@ -98,10 +97,7 @@ def reconcile_intervals(hourly: DataFrame, resampled: DataFrame) -> DataFrame:
 
 
 def interval_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
-    compact = latest_revision(read_table(spark, base_dir, "bar_feed"))
-    hourly = compact.where(F.col("interval") == F.lit("1h"))
-    resampled = candles.hourly_candles(compact.where(F.col("interval") == F.lit("15m")))
-    return reconcile_intervals(hourly, resampled)
+    return reconcile_intervals(latest_revision(read_table(spark, base_dir, "bar_feed")))
 
 
 def vwap(bars15: DataFrame) -> DataFrame:
