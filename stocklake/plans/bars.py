@@ -9,6 +9,7 @@ deduplication to the readers that need one value per bar.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -190,18 +191,21 @@ def hourly_bar_load(spark: SparkSession, base_dir: str) -> DataFrame:
     return tables.read_stored(spark, report.target, schemas.BARS)
 
 
-def stage_csv(df: DataFrame, folder: str) -> DataFrame:
-    """Replace ``folder`` with a CSV copy of stored bars and read it back.
+def stage_csv(df: DataFrame, staging: str) -> DataFrame:
+    """Stage stored bars as a CSV copy inside ``staging`` and read it back.
 
-    One header line, no index column.  Timestamps are written with microseconds
-    on both sides of the round trip so nothing is lost; an I/O error fails the
-    job instead of leaving an older copy to be read.
+    Each run writes a new copy folder (one header line, no index column) and
+    reads back exactly that copy, so an older copy can never be read as if new
+    and nothing already in ``staging`` is deleted.  Timestamps carry
+    microseconds on both sides of the round trip; an I/O error or a row that
+    does not parse fails the job.
     """
     options = {"header": "true", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
                "dateFormat": "yyyy-MM-dd", "nullValue": "", "emptyValue": '""'}
-    df.select(*schemas.BAR_COLUMNS).write.mode("overwrite").options(**options).csv(folder)
+    copy = f"{staging.rstrip('/')}/copy-{uuid.uuid4().hex}"
+    df.select(*schemas.BAR_COLUMNS).write.mode("errorifexists").options(**options).csv(copy)
     spark = df.sparkSession
-    return spark.read.schema(schemas.BARS).options(**options, mode="FAILFAST").csv(folder)
+    return spark.read.schema(schemas.BARS).options(**options, mode="FAILFAST").csv(copy)
 
 
 def bar_csv_staging(spark: SparkSession, base_dir: str) -> DataFrame:
