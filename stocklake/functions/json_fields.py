@@ -17,7 +17,7 @@ def json_object_keys_or_null(c) -> Column:
     not one complete object.
     """
     c = _col(c)
-    trimmed = F.rtrim(c)
+    trimmed = F.rtrim(c, F.lit(" \t\n\r"))
     return F.when(trimmed.endswith(F.lit("}")), F.json_object_keys(c))
 
 
