@@ -56,3 +56,18 @@ _EPOCH = "1970-01-01 00:00:00"
 def ntz_micros(c) -> Column:
     """Microseconds since 1970-01-01 00:00 of a TIMESTAMP_NTZ, independent of the session zone."""
     return F.timestamp_diff("MICROSECOND", F.lit(_EPOCH).cast("timestamp_ntz"), _col(c))
+
+
+def format_iso(c, with_zone: bool = False) -> Column:
+    """A timestamp as ISO-8601 text, ``yyyy-MM-ddTHH:mm:ss``; with ``with_zone`` the
+    session zone's offset is appended (for zone-aware timestamps)."""
+    pattern = "yyyy-MM-dd'T'HH:mm:ssxxx" if with_zone else "yyyy-MM-dd'T'HH:mm:ss"
+    return F.date_format(_col(c), pattern)
+
+
+def run_date(as_of=None) -> Column:
+    """The date a run stamps on its rows: ``as_of`` when given, else today's date.
+
+    Jobs that must be reproducible pass ``as_of`` explicitly instead of reading the clock.
+    """
+    return F.lit(as_of).cast("date") if as_of is not None else F.current_date()

@@ -17,6 +17,11 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.LANDED[name]).parquet(table_path(base_dir, name))
 
 
+def scan_tickers(ticker_master: DataFrame) -> DataFrame:
+    """The ticker column as stored: no order, no deduplication."""
+    return ticker_master.select("ticker")
+
+
 def universe(ticker_master: DataFrame) -> DataFrame:
     """The ticker universe: distinct non-NULL tickers, compared exactly.
 
