@@ -54,7 +54,8 @@ def write_new(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> Non
 
 def create_if_absent(spark: SparkSession, path: str, schema: StructType, partition_by: Sequence[str] = ()) -> None:
     """Create an empty table with ``schema``; an existing table is left alone."""
-    writer = spark.createDataFrame([], schema).write.mode("ignore")
+    empty = spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
+    writer = empty.write.mode("ignore")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

@@ -75,17 +75,31 @@ class CandleCloser:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         tables.create_if_absent(spark, self.state_path, _STATE, partition_by=["date"])
-        fresh = newest_landing(batch, keys=("ticker", "date", "ts"))
-        touched = fresh.select("date").distinct()
-        known = tables.read_stored(spark, self.state_path, _STATE).join(touched, "date", "left_semi")
-        merged = newest_landing(known.select(*_STATE_COLUMNS).unionByName(fresh.select(*_STATE_COLUMNS)),
-                                keys=("ticker", "date", "ts"))
         staged = f"{self.state_path}_staging/batch={batch_id}"
-        tables.write_new(merged, staged)
+        if not _complete(spark, staged):
+            # the batch's newest landings feed two plans; keep them instead of re-reading the batch
+            fresh = newest_landing(batch, keys=("ticker", "date", "ts")).select(*_STATE_COLUMNS).persist()
+            try:
+                touched = fresh.select("date").distinct()
+                known = tables.read_stored(spark, self.state_path, _STATE).join(touched, "date", "left_semi")
+                merged = newest_landing(known.select(*_STATE_COLUMNS).unionByName(fresh), keys=("ticker", "date", "ts"))
+                tables.write_new(merged, staged)
+            finally:
+                fresh.unpersist()
+        # A replay after a failed commit reuses the complete staged merge of this batch.
         merged = tables.read_stored(spark, staged, _STATE)
-        tables.overwrite_partitions(merged.select(*_STATE.names), self.state_path, partition_by=["date"])
-        tables.overwrite_partitions(daily_candles(merged).select(*schemas.DAILY_BARS.names), self.candles_path,
-                                    partition_by=["date"])
+        tables.overwrite_partitions(tables.cluster_for_write(merged.select(*_STATE.names), ["date"]),
+                                    self.state_path, partition_by=["date"])
+        candles = tables.cluster_for_write(daily_candles(merged).select(*schemas.DAILY_BARS.names), ["date"])
+        tables.overwrite_partitions(candles, self.candles_path, partition_by=["date"])
+
+
+def _complete(spark: SparkSession, path: str) -> bool:
+    """Whether a table folder was fully written (its job committed)."""
+    try:
+        return spark.read.format("text").load(f"{path}/_SUCCESS").count() >= 0
+    except Exception:
+        return False
 
 
 def stream_daily_candles(spark: SparkSession, base_dir: str, landing: str | None = None, run: str | None = None,

@@ -62,7 +62,8 @@ class IndexUpserter:
         history = tables.read_stored(spark, self.history_path, schemas.INDEX_HISTORY)
         version = f"{self.versions}/batch={batch_id}"
         tables.write_new(merge_index(history, bars), version)
-        tables.append(spark.createDataFrame([(batch_id, version)], _VERSIONS), self.log)
+        entry = spark.range(1).select(F.lit(batch_id).cast("long").alias("batch_id"), F.lit(version).alias("path"))
+        tables.append(entry, self.log)
 
     def current(self, spark: SparkSession) -> DataFrame:
         """The newest table version, or the starting table before any batch."""
