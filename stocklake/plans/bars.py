@@ -33,7 +33,8 @@ def landed_bars(bar_feed: DataFrame, ticker_master: DataFrame, interval: str) ->
     return in_universe(bar_feed.where(F.col("interval") == F.lit(interval)), ticker_master)
 
 
-def _bar_columns(df: DataFrame, volume) -> DataFrame:
+def bar_columns(df: DataFrame, volume) -> DataFrame:
+    """Landed rows in the stored bar layout (``volume`` is the missing-volume rule)."""
     ts = wall_clock("Datetime")
     return df.select(
         "ticker", ts.alias("ts"),
@@ -58,7 +59,7 @@ def clean_bars(landed: DataFrame, missing_volume_as_zero: bool = True) -> DataFr
     intraday path and NULL on the hourly path.
     """
     volume = volume_or_zero if missing_volume_as_zero else volume_or_null
-    return _bar_columns(landed.where(wall_clock("Datetime").isNotNull()), volume)
+    return bar_columns(landed.where(wall_clock("Datetime").isNotNull()), volume)
 
 
 def intraday_rows(bar_feed: DataFrame, ticker_master: DataFrame) -> DataFrame:
@@ -110,7 +111,7 @@ def load_intraday(bar_feed: DataFrame, ticker_master: DataFrame, target: str,
     if landed.isEmpty():
         return LoadReport(0, 0, 0, target, rejects)
     tagged = tag_readability(landed)
-    good = _bar_columns(tagged.where(F.col("reason").isNull()), volume_or_zero)
+    good = bar_columns(tagged.where(F.col("reason").isNull()), volume_or_zero)
     bad = tagged.where(F.col("reason").isNotNull())
     seen_good, seen_bad = Observation("stored"), Observation("rejected")
     good = good.observe(seen_good, F.count(F.lit(1)).alias("n"))
@@ -139,7 +140,7 @@ def load_hourly(bar_feed: DataFrame, ticker_master: DataFrame, target: str,
                F.raise_error(F.concat(F.lit("unreadable bar time for "), F.coalesce("ticker", F.lit("?")),
                                       F.lit(": "), F.coalesce("Datetime", F.lit("NULL")))))
         .otherwise(F.col("Datetime")))
-    rows = tables.cluster_for_write(_bar_columns(checked, volume_or_null), ["interval", "date"],
+    rows = tables.cluster_for_write(bar_columns(checked, volume_or_null), ["interval", "date"],
                                     spread_by=["ticker", "ts", "fetched_at"], files_per_partition=files_per_partition)
     seen = Observation("hourly")
     tables.append(rows.observe(seen, F.count(F.lit(1)).alias("n")), target,

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from stocklake import schemas
 from stocklake.functions.times import utc_instant
 from stocklake.operators.candles import daily_candles, newest_landing
-from stocklake.plans.bars import clean_bars, tag_readability
+from stocklake.functions.numbers import volume_or_zero
+from stocklake.plans.bars import bar_columns, clean_bars, tag_readability
 from stocklake.session import work_path
 from stocklake.sinks import tables
 from stocklake.sources.landed import in_universe, read_table
@@ -53,8 +54,9 @@ def closed_rows(landed: DataFrame, ticker_master: DataFrame) -> DataFrame:
     after the bar's start instant plus 15 minutes, both in UTC)."""
     rows = in_universe(landed.where(F.col("interval") == F.lit("15m")), ticker_master)
     ended = F.timestamp_add("MINUTE", F.lit(15), utc_instant("Datetime"))
-    rows = rows.where(F.col("fetched_at") >= ended)
-    return clean_bars(rows).select(*_STATE_COLUMNS)
+    # an unreadable time makes the comparison NULL, so this also drops rejected rows
+    closed = rows.where(F.col("fetched_at") >= ended)
+    return bar_columns(closed, volume_or_zero).select(*_STATE_COLUMNS)
 
 
 class CandleCloser:
