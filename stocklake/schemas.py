@@ -5,7 +5,7 @@ provider response fails loudly instead of silently changing a column type.
 """
 
 from pyspark.sql.types import (
-    ArrayType, BooleanType, DateType, DoubleType, IntegerType, LongType, StringType,
+    DateType, DoubleType, IntegerType, LongType, StringType,
     StructField, StructType, TimestampNTZType,
 )
 
