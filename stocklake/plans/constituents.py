@@ -8,7 +8,9 @@ members added, removed and renamed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stocklake import schemas
@@ -69,23 +71,38 @@ def new_members(parsed: DataFrame, stored: DataFrame) -> DataFrame:
     return fresh.select(*schemas.MEMBER_COLUMNS).unionByName(no_ticker.select(*schemas.MEMBER_COLUMNS))
 
 
-def load_members(pages: DataFrame, stored: DataFrame, target: str) -> int:
+@dataclass
+class MemberLoad:
+    """What one member load did: rows inserted and the pages without a member table."""
+    inserted: int
+    pages_without_table: int
+    target: str
+    report: str | None
+
+
+def load_members(pages: DataFrame, stored: DataFrame, target: str, report: str | None = None) -> MemberLoad:
     """Write the ticker table with new members inserted as a new version at ``target``.
 
-    Existing rows never change.  Returns the number of rows inserted.
+    Existing rows never change.  Pages without a member table are written to
+    ``report`` (page, url, fetch time) so a layout change is noticed.
     """
-    from pyspark.sql import Observation
+    missing = 0
+    if report:
+        seen_missing = Observation("pages_without_table")
+        tables.append(pages_without_table(pages).observe(seen_missing, F.count(F.lit(1)).alias("n")), report)
+        missing = seen_missing.get["n"]
     inserted = new_members(member_table_rows(pages), stored)
     seen = Observation("inserted")
     inserted = inserted.observe(seen, F.count(F.lit(1)).alias("n"))
     tables.write_new(stored.select(*schemas.MEMBER_COLUMNS).unionByName(inserted), target)
-    return seen.get["n"]
+    return MemberLoad(seen.get["n"], missing, target, report)
 
 
 def constituents_load(spark: SparkSession, base_dir: str) -> DataFrame:
-    target = f"{work_path(spark, 'tickers')}/ticker_master"
-    load_members(_pages(spark, base_dir), read_table(spark, base_dir, "ticker_master"), target)
-    return tables.read_stored(spark, target, schemas.TICKERS)
+    run = work_path(spark, "tickers")
+    done = load_members(_pages(spark, base_dir), read_table(spark, base_dir, "ticker_master"),
+                        f"{run}/ticker_master", report=f"{run}/pages_without_table")
+    return tables.read_stored(spark, done.target, schemas.TICKERS)
 
 
 def _list_url():

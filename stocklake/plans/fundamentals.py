@@ -8,7 +8,9 @@ snapshot, resolving same-day reruns deterministically.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stocklake import schemas
@@ -61,20 +63,36 @@ def skipped_responses(fundamental_feed: DataFrame, ticker_master: DataFrame) ->
             .select("ticker", "fetched_at", "reason", "error"))
 
 
-def load_snapshots(fundamental_feed: DataFrame, ticker_master: DataFrame, target: str) -> int:
-    """Create ``target`` if absent, then append the day's snapshot rows.
+@dataclass
+class SnapshotLoad:
+    """What one fundamentals load did."""
+    appended: int
+    skipped: int
+    target: str
+    skipped_path: str | None
+
+
+def load_snapshots(fundamental_feed: DataFrame, ticker_master: DataFrame, target: str,
+                   skipped_path: str | None = None) -> SnapshotLoad:
+    """Create ``target`` if absent, then append the run's snapshot rows.
 
-    Returns the number of rows appended; an empty batch leaves the table untouched.
+    Responses that yield no snapshot are written to ``skipped_path`` with ticker
+    and reason.  An empty batch leaves the table untouched.
     """
     spark = fundamental_feed.sparkSession
     tables.create_if_absent(spark, target, schemas.FUNDAMENTALS)
+    skipped = 0
+    if skipped_path:
+        seen_skipped = Observation("skipped")
+        tables.append(skipped_responses(fundamental_feed, ticker_master)
+                      .observe(seen_skipped, F.count(F.lit(1)).alias("n")), skipped_path)
+        skipped = seen_skipped.get["n"]
     rows = snapshot_rows(fundamental_feed, ticker_master)
     if rows.isEmpty():
-        return 0
-    from pyspark.sql import Observation
+        return SnapshotLoad(0, skipped, target, skipped_path)
     seen = Observation("snapshots")
     tables.append(rows.observe(seen, F.count(F.lit(1)).alias("n")), target)
-    return seen.get["n"]
+    return SnapshotLoad(seen.get["n"], skipped, target, skipped_path)
 
 
 def _feed(spark, base_dir):
@@ -82,8 +100,9 @@ def _feed(spark, base_dir):
 
 
 def fundamentals_snapshot_load(spark: SparkSession, base_dir: str) -> DataFrame:
-    target = f"{work_path(spark, 'fundamentals')}/fundamentals"
-    load_snapshots(*_feed(spark, base_dir), target)
+    run = work_path(spark, "fundamentals")
+    load_snapshots(*_feed(spark, base_dir), f"{run}/fundamentals", skipped_path=f"{run}/skipped")
+    target = f"{run}/fundamentals"
     return tables.read_stored(spark, target, schemas.FUNDAMENTALS)
 
 

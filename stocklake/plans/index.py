@@ -17,7 +17,7 @@ from stocklake.operators.latest import newest_per_key, top_one
 from stocklake.operators.merge import upsert
 from stocklake.session import work_path
 from stocklake.sinks import tables
-from stocklake.sources.landed import read_table
+from stocklake.sources.landed import read_table, table_path
 
 INDEX_SYMBOL = "^VIX"
 PRICE_TIE_BREAK = ["Close", "High", "Low", "Open", "Volume"]
@@ -64,10 +64,9 @@ def upsert_index(index_feed: DataFrame, history_path: str, target: str) -> str:
 
 def index_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     """Apply the whole landing to the stored index table; return the new version."""
-    merged = merge_index(read_table(spark, base_dir, "index_history"), run_bars(read_table(spark, base_dir, "index_feed")))
     target = f"{work_path(spark, 'index')}/index_history"
-    tables.write_new(merged, target)
-    return tables.read_stored(spark, target, schemas.INDEX_HISTORY)
+    current = upsert_index(read_table(spark, base_dir, "index_feed"), table_path(base_dir, "index_history"), target)
+    return tables.read_stored(spark, current, schemas.INDEX_HISTORY)
 
 
 def _bar_layout(df: DataFrame, *extra: str) -> DataFrame:

@@ -83,7 +83,9 @@ def test_constituents_load_on_landed_pages(spark, data_root, tmp_path):
     folder = str(data_root / "sf0.01")
     pages = constituents.read_table(spark, folder, "constituent_pages")
     stored = constituents.read_table(spark, folder, "ticker_master")
-    inserted = constituents.load_members(pages, stored, str(tmp_path / "tickers"))
+    done = constituents.load_members(pages, stored, str(tmp_path / "tickers"), report=str(tmp_path / "no_table"))
+    inserted = done.inserted
+    assert done.pages_without_table == 1
     merged = spark.read.parquet(str(tmp_path / "tickers"))
     assert merged.count() == stored.count() + inserted
     old = {tuple(r) for r in stored.collect()}
