@@ -185,3 +185,24 @@ def daily_candles_enriched(spark: SparkSession, base_dir: str) -> DataFrame:
     snapshots = snapshot_rows(read_table(spark, base_dir, "fundamental_feed"),
                               read_table(spark, base_dir, "ticker_master"))
     return enrich_with_fundamentals(_daily(spark, base_dir), snapshots)
+
+
+def volume_profile(bars15: DataFrame) -> DataFrame:
+    """Per ticker and session slot ('09:30' .. '15:45'): bars, volume and the slot's share
+    of the ticker's session volume over all days.
+
+    Bars off the 15-minute session grid and bars without volume are left out.
+    The share is NULL when the ticker traded no volume at all.  The window runs
+    over at most 26 slots per ticker.
+    """
+    minutes = F.hour("ts") * 60 + F.minute("ts")
+    on_grid = (F.second("ts") == 0) & (minutes >= 570) & (minutes < 960) & (minutes % 15 == 0)
+    rows = bars15.where(on_grid & F.col("volume").isNotNull())
+    slots = rows.groupBy("ticker", F.date_format("ts", "HH:mm").alias("slot")).agg(
+        F.count(F.lit(1)).alias("bars"), F.sum("volume").cast("long").alias("volume"))
+    total = F.sum("volume").over(Window.partitionBy("ticker"))
+    return slots.withColumn("share", F.when(total > 0, F.col("volume") / total))
+
+
+def bar_volume_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    return volume_profile(_compact15(spark, base_dir)).select("ticker", "slot", "bars", "volume", "share")

@@ -35,7 +35,7 @@ QUERIES = {
     "symbol_lookup": fundamentals.symbol_lookup, "ticker_master_audit": universe.ticker_master_audit,
     "top_market_cap_per_sector": fundamentals.top_market_cap_per_sector,
     "top_requested_symbols": fundamentals.top_requested_symbols, "top_volume_per_day": candles.top_volume_per_day,
-    "universe_coverage": universe.universe_coverage,
+    "universe_coverage": universe.universe_coverage, "bar_volume_profile": candles.bar_volume_profile,
 }
 
 
