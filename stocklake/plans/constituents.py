@@ -48,6 +48,12 @@ def pages_without_table(pages: DataFrame) -> DataFrame:
             .join(pages.select("page_id", "url", "fetched_at"), on="page_id"))
 
 
+def pages_with_table(pages: DataFrame) -> DataFrame:
+    """Ids of pages that hold a member table, even one without any kept member row."""
+    raw = extract_member_rows(pages.select("page_id", "html"))
+    return raw.where(F.col("has_table")).select("page_id").distinct()
+
+
 def _pages(spark, base_dir):
     return read_table(spark, base_dir, "constituent_pages")
 
@@ -112,7 +118,7 @@ def _list_url():
 def snapshots(pages: DataFrame, parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(snapshot pages with their list and the list's previous snapshot page,
     members per page: non-NULL tickers, first row winning)."""
-    with_table = parsed.select("page_id").distinct()
+    with_table = pages_with_table(pages)
     snaps = pages.select("page_id", "fetched_at", _list_url().alias("list_url")).join(with_table, "page_id", "left_semi")
     w = Window.partitionBy("list_url").orderBy("fetched_at", "page_id")
     snaps = snaps.withColumn("prev_page_id", F.lag("page_id").over(w))

@@ -66,12 +66,15 @@ def test_changes_and_current_members(spark):
          page([("AAA", "A Corp", "Tech"), ("CCC", "C Co", "Energy"), ("CCC", "C dup", "Energy")])),
         (3, "https://x.example.net/list/a?rev=err", t0 + dt.timedelta(days=20), "<h1>unavailable</h1>"),
         (4, "https://x.example.net/list/b?rev=0", t0, page([("ZZZ", "Z Co", "Utilities")])),
+        (5, "https://x.example.net/list/c?rev=0", t0, page([("YYY", "Y Co", "Utilities")])),
+        (6, "https://x.example.net/list/c?rev=1", t0 + dt.timedelta(days=1),
+         "<table id='constituents'><tr><th>h</th></tr><tr><td>short</td></tr></table>"),
     ], "page_id long, url string, fetched_at timestamp_ntz, html string")
     parsed = constituents.member_table_rows(pages)
     changes = sorted((r.page_id, r.change, r.ticker, r.old_company, r.new_company)
                      for r in constituents.changes(pages, parsed).collect())
     assert changes == [(2, "added", "CCC", None, "C Co"), (2, "removed", "BBB", "B Co", None),
-                       (2, "renamed", "AAA", "A Co", "A Corp")]
+                       (2, "renamed", "AAA", "A Co", "A Corp"), (6, "removed", "YYY", "Y Co", None)]
     current = sorted((r.list_url, r.ticker, r.page_id, r.company)
                      for r in constituents.current(pages, parsed).collect())
     assert current == [("https://x.example.net/list/a", "AAA", 2, "A Corp"),
