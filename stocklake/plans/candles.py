@@ -197,9 +197,13 @@ def volume_profile(bars15: DataFrame) -> DataFrame:
     """
     minutes = F.hour("ts") * 60 + F.minute("ts")
     on_grid = (F.second("ts") == 0) & (minutes >= 570) & (minutes < 960) & (minutes % 15 == 0)
-    rows = bars15.where(on_grid & F.col("volume").isNotNull())
-    slots = rows.groupBy("ticker", F.date_format("ts", "HH:mm").alias("slot")).agg(
-        F.count(F.lit(1)).alias("bars"), F.sum("volume").cast("long").alias("volume"))
+    # Off-grid bars form a NULL slot dropped after aggregating; testing an aggregate keeps
+    # the optimizer from copying the time arithmetic into the scan filter.
+    rows = bars15.where(F.col("volume").isNotNull()).withColumn("slot", F.when(on_grid, F.date_format("ts", "HH:mm")))
+    slots = rows.groupBy("ticker", "slot").agg(
+        F.count(F.lit(1)).alias("bars"), F.sum("volume").cast("long").alias("volume"),
+        F.max(F.col("slot").isNotNull()).alias("_on_grid"))
+    slots = slots.where(F.col("_on_grid")).drop("_on_grid")
     total = F.sum("volume").over(Window.partitionBy("ticker"))
     return slots.withColumn("share", F.when(total > 0, F.col("volume") / total))
 
