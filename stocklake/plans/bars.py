@@ -99,7 +99,7 @@ class LoadReport:
 
 
 def load_intraday(bar_feed: DataFrame, ticker_master: DataFrame, target: str,
-                  rejects: str, files_per_partition: int = 4) -> LoadReport:
+                  rejects: str) -> LoadReport:
     """Append cleaned 15-minute bars of universe tickers to ``target``.
 
     Rows with a missing or unreadable time go to ``rejects`` with the reason;
@@ -117,15 +117,13 @@ def load_intraday(bar_feed: DataFrame, ticker_master: DataFrame, target: str,
     good = good.observe(seen_good, F.count(F.lit(1)).alias("n"))
     bad = bad.observe(seen_bad, F.count(F.lit(1)).alias("n"))
     tables.append(bad, rejects)
-    good = tables.cluster_for_write(good, ["interval", "date"], spread_by=["ticker", "ts", "fetched_at"],
-                                    files_per_partition=files_per_partition)
+    good = tables.cluster_for_write(good, ["interval", "date"])
     tables.append(good, target, partition_by=["interval", "date"])
     stored, rejected = seen_good.get["n"], seen_bad.get["n"]
     return LoadReport(stored + rejected, stored, rejected, target, rejects)
 
 
-def load_hourly(bar_feed: DataFrame, ticker_master: DataFrame, target: str,
-                files_per_partition: int = 4) -> LoadReport:
+def load_hourly(bar_feed: DataFrame, ticker_master: DataFrame, target: str) -> LoadReport:
     """Append every universe ticker's hourly bars to ``target``, all or nothing.
 
     A missing or unreadable time anywhere in the input fails the write job
@@ -140,8 +138,7 @@ def load_hourly(bar_feed: DataFrame, ticker_master: DataFrame, target: str,
                F.raise_error(F.concat(F.lit("unreadable bar time for "), F.coalesce("ticker", F.lit("?")),
                                       F.lit(": "), F.coalesce("Datetime", F.lit("NULL")))))
         .otherwise(F.col("Datetime")))
-    rows = tables.cluster_for_write(bar_columns(checked, volume_or_null), ["interval", "date"],
-                                    spread_by=["ticker", "ts", "fetched_at"], files_per_partition=files_per_partition)
+    rows = tables.cluster_for_write(bar_columns(checked, volume_or_null), ["interval", "date"])
     seen = Observation("hourly")
     tables.append(rows.observe(seen, F.count(F.lit(1)).alias("n")), target,
                   partition_by=["interval", "date"])

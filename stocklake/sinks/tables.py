@@ -16,19 +16,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
-def cluster_for_write(df: DataFrame, partition_by: Sequence[str], spread_by: Sequence[str] = (),
-                      files_per_partition: int = 1) -> DataFrame:
+def cluster_for_write(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     """Group rows by their output partition before a partitioned write.
 
     Without this every task writes a file into every partition it touches
-    (tasks x partitions small files).  With ``files_per_partition`` > 1, rows of
-    one partition are spread over that many tasks by a hash of ``spread_by``, so
-    a large day (or one hot ticker within it) never lands on a single task.
+    (tasks x partitions small files).  The ``rebalance`` hint shuffles by the
+    partition columns and lets adaptive execution split an oversized partition
+    (a heavy day, a hot ticker) over several tasks and merge small ones, so files
+    come out near the advisory size either way.
     """
-    keys = [F.col(c) for c in partition_by]
-    if files_per_partition > 1 and spread_by:
-        keys.append(F.pmod(F.xxhash64(*spread_by), F.lit(files_per_partition)))
-    return df.repartition(*keys)
+    return df.hint("rebalance", *partition_by)
 
 
 def append(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
