@@ -33,8 +33,14 @@ def universe(ticker_master: DataFrame) -> DataFrame:
 
 
 def in_universe(df: DataFrame, ticker_master: DataFrame, key: str = "ticker") -> DataFrame:
-    """Keep rows whose ``key`` equals a universe ticker exactly (a left-semi join)."""
-    tickers = universe(ticker_master)
+    """Keep rows whose ``key`` equals a universe ticker exactly (a left-semi join).
+
+    A semi join never repeats a row, so the ticker list needs no deduplication
+    (and no shuffle) first.  It has one row per listed company, so Catalyst
+    broadcasts it while its size estimate is under the broadcast threshold and
+    uses a shuffle join beyond it.
+    """
+    tickers = ticker_master.where(F.col("ticker").isNotNull()).select("ticker")
     if key != "ticker":
         tickers = tickers.withColumnRenamed("ticker", key)
     return df.join(tickers, on=key, how="left_semi")
