@@ -84,3 +84,19 @@ def test_fundamentals_and_lookup_streams(spark, base, tmp_path):
                                                 max_files_per_trigger=1)
     want = fundamentals.symbol_lookup(spark, base)
     assert as_set(answers) == as_set(want)
+
+
+def test_candle_stream_restart_from_checkpoint(spark, base, tmp_path):
+    landing = land_in_parts(spark, base, "bar_feed", str(tmp_path / "landing"), 4)
+    master = read_table(spark, base, "ticker_master")
+    run = tmp_path / "run"
+    closer = stream_bars.CandleCloser(str(run / "bar_state"), str(run / "daily_bars"))
+    rows = stream_bars.closed_rows(open_feed(spark, base, "bar_feed", schemas.BAR_FEED, landing, 1), master)
+    first = start_batches(rows, closer, str(run / "_checkpoints" / "candles"), available_now=False,
+                          processing_time="1 second")
+    while not [p for p in first.recentProgress if p["numInputRows"]]:
+        first.awaitTermination(1)
+    first.stop()
+    got = stream_bars.stream_daily_candles(spark, base, landing=landing, run=str(run), max_files_per_trigger=1)
+    closed = stream_bars.closed_rows(read_table(spark, base, "bar_feed"), master)
+    assert as_set(got) == as_set(daily_candles(closed).select(*schemas.DAILY_BARS.names))
