@@ -23,3 +23,19 @@ def test_scan_reads_only_needed_columns(spark, data_root):
 def test_lookup_plan_has_no_python(spark, data_root):
     df = fundamentals.stock_report(spark, str(data_root / "sf0.001"))
     assert "Python" not in plan_text(df)
+
+
+def test_universe_join_is_broadcast_semi_join(spark, data_root):
+    df = bars.bar_rejects(spark, str(data_root / "sf0.001"))
+    df.collect()
+    text = plan_text(df)
+    assert "BroadcastHashJoin" in text and "LeftSemi" in text
+
+
+def test_only_html_parsing_runs_python(spark, data_root):
+    from stocklake.plans import constituents
+    base = str(data_root / "sf0.001")
+    assert "MapInPandas" in plan_text(constituents.parse_constituent_pages(spark, base))
+    for df in (candles.daily_vwap(spark, base), fundamentals.symbol_lookup(spark, base),
+               quality.bar_gap_report(spark, base)):
+        assert "Python" not in plan_text(df) and "Pandas" not in plan_text(df)
