@@ -30,6 +30,7 @@ MEASURE_KEYS = {
     "market_cap": "marketCap",
     "debt_to_equity": "debtToEquity",
 }
+# Error text of a lookup whose symbol has no stored snapshot.
 NOT_FOUND = "Stock not found"
 
 

@@ -19,7 +19,9 @@ from stocklake.session import work_path
 from stocklake.sinks import tables
 from stocklake.sources.landed import read_table, table_path
 
+# Provider symbol of the CBOE volatility index.
 INDEX_SYMBOL = "^VIX"
+# Equal landings prefer the greatest prices, then volume, NULLs losing.
 PRICE_TIE_BREAK = ["Close", "High", "Low", "Open", "Volume"]
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from stocklake.functions.json_fields import json_object_keys_or_null
 from stocklake.sources.landed import read_table
 
+# Greeting appended to every roster message.
 GREETING = "Hello! :)"
 ROSTER_SCHEMA = "number int, people array<struct<craft string, name string>>"
 
@@ -26,6 +27,7 @@ FALLBACK_ROSTER = [
     ("Tiangong", "Li Cong"),
     ("Tiangong", "Ye Guangfu"),
 ]
+# Head count that goes with the fallback roster.
 FALLBACK_NUMBER = 12
 
 

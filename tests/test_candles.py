@@ -6,6 +6,8 @@ from hypothesis import strategies as st
 from stocklake import schemas
 from stocklake.operators import candles
 
+# Bars below are made up for the test.
+
 DAY = dt.date(2024, 3, 4)
 LANDED = dt.datetime(2024, 3, 4, 21, 0)
 

@@ -7,6 +7,8 @@ from stocklake import schemas
 from stocklake.plans.bars import load_hourly, load_intraday, stage_csv
 from stocklake.sinks import tables
 
+# Landed rows below are made up for the test.
+
 FETCHED = dt.datetime(2024, 3, 4, 21, 0, 0, 123456)
 DAY = dt.date(2024, 3, 4)
 MASTER = [("AAA", "A Inc", "Tech", None, None, None, None, None), (None, "No ticker", None, None, None, None, None, None)]

@@ -5,6 +5,8 @@ from stocklake.operators.merge import insert_new, upsert
 from stocklake.plans.constituents import new_members
 from stocklake.plans.index import merge_index
 
+# Index rows and member rows below are made up for the test.
+
 
 def d(day):
     return dt.date(2024, 3, day)

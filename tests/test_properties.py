@@ -10,6 +10,8 @@ from stocklake import schemas
 from stocklake.operators import candles
 from stocklake.operators.merge import insert_new, upsert
 
+# Rows are generated for the test.
+
 keys = st.one_of(st.none(), st.sampled_from(["A", "B", "C", "D"]))
 
 

@@ -4,6 +4,8 @@ from pyspark.sql import functions as F
 
 from stocklake.functions.times import format_iso, run_date
 from stocklake.operators.wide import (flatten_columns, rename_ohlcv, resolve_ohlcv_columns, tag_ticker,
+
+# Provider frames below are made up for the test.
                                       union_frames, wide_to_long)
 
 WIDE = ("Datetime string, Close struct<AAA: double, BBB: double>, High struct<AAA: double, BBB: double>, "
