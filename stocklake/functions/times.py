@@ -47,22 +47,30 @@ def session_date(c) -> Column:
 
 
 def micros_between(later, earlier) -> Column:
-    return F.unix_micros(_col(later).cast("timestamp")) - F.unix_micros(_col(earlier).cast("timestamp"))
+    """Microseconds from ``earlier`` to ``later`` (TIMESTAMP_NTZ), whatever the session zone."""
+    return F.timestamp_diff("MICROSECOND", _col(earlier), _col(later))
 
 
-_EPOCH = "1970-01-01 00:00:00"
+def minute_of_day(c) -> Column:
+    """Minutes since midnight of a wall-clock time (field extraction, zone independent)."""
+    c = _col(c)
+    return F.hour(c) * 60 + F.minute(c)
 
 
-def ntz_micros(c) -> Column:
-    """Microseconds since 1970-01-01 00:00 of a TIMESTAMP_NTZ, independent of the session zone."""
-    return F.timestamp_diff("MICROSECOND", F.lit(_EPOCH).cast("timestamp_ntz"), _col(c))
+def hhmm(c) -> Column:
+    """The wall-clock time as 'HH:MM'."""
+    c = _col(c)
+    return F.format_string("%02d:%02d", F.hour(c), F.minute(c))
 
 
 def format_iso(c, with_zone: bool = False) -> Column:
     """A timestamp as ISO-8601 text, ``yyyy-MM-ddTHH:mm:ss``; with ``with_zone`` the
     session zone's offset is appended (for zone-aware timestamps)."""
-    pattern = "yyyy-MM-dd'T'HH:mm:ssxxx" if with_zone else "yyyy-MM-dd'T'HH:mm:ss"
-    return F.date_format(_col(c), pattern)
+    if with_zone:
+        return F.date_format(_col(c), "yyyy-MM-dd'T'HH:mm:ssxxx")
+    # A zone-less timestamp prints its own wall clock; formatting through the session
+    # zone would move wall clocks that do not exist there (the spring-forward hour).
+    return F.replace(_col(c).cast("timestamp_ntz").cast("string"), F.lit(" "), F.lit("T"))
 
 
 def run_date(as_of=None) -> Column:

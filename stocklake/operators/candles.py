@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stocklake.functions.times import minute_of_day
 from stocklake.operators.latest import newest_per_key
 
 BAR_TIE_BREAK = ["close", "high", "low", "open", "volume"]
@@ -109,16 +110,24 @@ def edge_rollup(edges: DataFrame) -> DataFrame:
     return edges.select("ticker", "date", F.inline(rows))
 
 
+SESSION_OPEN_MINUTE = 9 * 60 + 30    # 09:30
+SESSION_CLOSE_MINUTE = 16 * 60       # 16:00
+
+
 def session_hour_start(ts: str = "ts") -> Column:
     """Start of the session-aligned hour (09:30, 10:30, ..., 15:30) holding ``ts``;
-    NULL before 09:30 or at or after 16:00."""
+    NULL before 09:30 or at or after 16:00.
+
+    Built from the wall-clock fields, so the result does not depend on the
+    session time zone (no daylight-saving shifts).
+    """
     t = F.col(ts)
-    day = F.date_trunc("day", t)
-    minutes = F.timestamp_diff("MINUTE", day, t)
-    since_open = minutes - F.lit(9 * 60 + 30)
-    start = F.timestamp_add("MINUTE", F.lit(9 * 60 + 30) + F.floor(since_open / 60).cast("int") * 60, day)
-    in_session = (since_open >= 0) & (minutes < 16 * 60)
-    return F.when(in_session, start)
+    minutes = minute_of_day(t)
+    start = F.lit(SESSION_OPEN_MINUTE) + F.floor((minutes - SESSION_OPEN_MINUTE) / 60).cast("int") * 60
+    hour_start = F.make_timestamp_ntz(F.year(t), F.month(t), F.dayofmonth(t), (start / 60).cast("int"),
+                                      start % 60, F.lit(0))
+    in_session = (minutes >= SESSION_OPEN_MINUTE) & (minutes < SESSION_CLOSE_MINUTE)
+    return F.when(in_session, hour_start)
 
 
 def hourly_candles(bars15: DataFrame) -> DataFrame:

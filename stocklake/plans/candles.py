@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stocklake import schemas
+from stocklake.functions.times import hhmm, minute_of_day
 from stocklake.operators import candles
 from stocklake.operators.asof import asof_latest
 from stocklake.operators.latest import newest_per_key
@@ -195,11 +196,11 @@ def volume_profile(bars15: DataFrame) -> DataFrame:
     The share is NULL when the ticker traded no volume at all.  The window runs
     over at most 26 slots per ticker.
     """
-    minutes = F.hour("ts") * 60 + F.minute("ts")
+    minutes = minute_of_day("ts")
     on_grid = (F.second("ts") == 0) & (minutes >= 570) & (minutes < 960) & (minutes % 15 == 0)
     # Off-grid bars form a NULL slot dropped after aggregating; testing an aggregate keeps
     # the optimizer from copying the time arithmetic into the scan filter.
-    rows = bars15.where(F.col("volume").isNotNull()).withColumn("slot", F.when(on_grid, F.date_format("ts", "HH:mm")))
+    rows = bars15.where(F.col("volume").isNotNull()).withColumn("slot", F.when(on_grid, hhmm("ts")))
     slots = rows.groupBy("ticker", "slot").agg(
         F.count(F.lit(1)).alias("bars"), F.sum("volume").cast("long").alias("volume"),
         F.max(F.col("slot").isNotNull()).alias("_on_grid"))

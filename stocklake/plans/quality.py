@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stocklake.functions.times import micros_between, utc_instant, wall_clock
+from stocklake.functions.times import micros_between, minute_of_day, utc_instant, wall_clock
 from stocklake.plans.bars import intraday_rows, latest_revision
 from stocklake.session import work_path
 from stocklake.sinks import tables
@@ -55,7 +55,7 @@ def session_gaps(bars15: DataFrame) -> DataFrame:
 
     Presence is a 26-bit mask OR-ed in a hash aggregate, so no per-group lists are built.
     """
-    minutes = F.hour("ts") * 60 + F.minute("ts")
+    minutes = minute_of_day("ts")
     slot = (minutes - 570) / 15
     on_grid = (F.second("ts") == 0) & (minutes >= 570) & (minutes < 960) & (minutes % 15 == 0)
     bit = F.when(on_grid, F.call_function("shiftleft", F.lit(1).cast("long"), slot.cast("int"))).otherwise(F.lit(0).cast("long"))
