@@ -31,8 +31,9 @@ def offset_minutes(c) -> Column:
     """The written UTC offset in minutes (0 when none is written)."""
     c = _col(c)
     off = F.substring(c, 20, 6)
-    minutes = (F.substring(off, 2, 2).cast("int") * 60 + F.substring(off, 5, 2).cast("int"))
-    return (F.when(F.length(c) == 25, F.when(F.substring(off, 1, 1) == "-", -minutes).otherwise(minutes))
+    minutes = (F.substring(off, 2, 2).try_cast("int") * 60 + F.substring(off, 5, 2).try_cast("int"))
+    return (F.when(c.rlike(TIME_TEXT) & (F.length(c) == 25),
+                   F.when(F.substring(off, 1, 1) == "-", -minutes).otherwise(minutes))
             .otherwise(F.lit(0)))
 
 

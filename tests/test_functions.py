@@ -78,3 +78,9 @@ def test_json_numbers_only(spark):
     m = rows[0]["m"]
     assert (m["a"], m["b"], m["c"], m["d"], m["e"]) == (1.5, None, None, None, None)
     assert not any(math.isnan(v) for v in m if isinstance(v, float))
+
+
+def test_garbage_time_text_is_rejected_not_raised(spark):
+    # 25 characters of made-up garbage, the length of a time with an offset
+    got = one_column(spark, ["abcdefghijklmnopqrstuvwxy", "2026-03-02T09:30:00-0x:00"], "string", utc_instant)
+    assert got == [None, None]
