@@ -26,7 +26,7 @@ MEMBER_FIELDS = schemas.MEMBER_COLUMNS[1:]   # company .. founded, cells 1 to 7
 PARSED_COLUMNS = ["page_id", "row_no", *schemas.MEMBER_COLUMNS]
 
 
-def member_table_rows(pages: DataFrame) -> DataFrame:
+def member_table_rows(pages: DataFrame, extracted: DataFrame | None = None) -> DataFrame:
     """Every member row of every page as cleaned text, before any merge.
 
     The header (row 0) and rows with fewer than 8 ``td`` cells are dropped; cells
@@ -34,16 +34,17 @@ def member_table_rows(pages: DataFrame) -> DataFrame:
     space and empty text becomes NULL.  The ticker is the first link's text in
     cell 0, else cell 0's text, with '.' written as '-'.
     """
-    raw = extract_member_rows(pages).where((F.col("row_no") > 0) & (F.size("cells") >= 8))
+    raw = extracted if extracted is not None else extract_member_rows(pages)
+    raw = raw.where((F.col("row_no") > 0) & (F.size("cells") >= 8))
     ticker = clean_cell(normalize_ticker(F.coalesce(F.col("anchor"), F.get(F.col("cells"), 0))))
     return raw.select("page_id", "row_no", ticker.alias("ticker"),
                       *[clean_cell(F.get(F.col("cells"), i + 1)).alias(name)
                         for i, name in enumerate(MEMBER_FIELDS)])
 
 
-def pages_without_table(pages: DataFrame) -> DataFrame:
+def pages_without_table(pages: DataFrame, extracted: DataFrame | None = None) -> DataFrame:
     """Pages that hold no member table (error pages, layout changes)."""
-    raw = extract_member_rows(pages.select("page_id", "html"))
+    raw = extracted if extracted is not None else extract_member_rows(pages.select("page_id", "html"))
     return (raw.where(~F.col("has_table")).select("page_id")
             .join(pages.select("page_id", "url", "fetched_at"), on="page_id"))
 
@@ -92,15 +93,21 @@ def load_members(pages: DataFrame, stored: DataFrame, target: str, report: str |
     Existing rows never change.  Pages without a member table are written to
     ``report`` (page, url, fetch time) so a layout change is noticed.
     """
-    missing = 0
-    if report:
-        seen_missing = Observation("pages_without_table")
-        tables.append(pages_without_table(pages).observe(seen_missing, F.count(F.lit(1)).alias("n")), report)
-        missing = seen_missing.get["n"]
-    inserted = new_members(member_table_rows(pages), stored)
-    seen = Observation("inserted")
-    inserted = inserted.observe(seen, F.count(F.lit(1)).alias("n"))
-    tables.write_new(stored.select(*schemas.MEMBER_COLUMNS).unionByName(inserted), target)
+    # Both outputs come from one parse; the extraction is one row per member row.
+    extracted = extract_member_rows(pages).persist()
+    try:
+        missing = 0
+        if report:
+            seen_missing = Observation("pages_without_table")
+            no_table = pages_without_table(pages, extracted)
+            tables.append(no_table.observe(seen_missing, F.count(F.lit(1)).alias("n")), report)
+            missing = seen_missing.get["n"]
+        inserted = new_members(member_table_rows(pages, extracted), stored)
+        seen = Observation("inserted")
+        inserted = inserted.observe(seen, F.count(F.lit(1)).alias("n"))
+        tables.write_new(stored.select(*schemas.MEMBER_COLUMNS).unionByName(inserted), target)
+    finally:
+        extracted.unpersist()
     return MemberLoad(seen.get["n"], missing, target, report)
 
 
