@@ -3,44 +3,14 @@
 import pytest
 
 from compare import assert_same
-from stocklake.plans import bars, candles, fundamentals, index, macro, quality, reference_sql, roster, universe
-from stocklake.streaming import bars as stream_bars
-from stocklake.streaming import fundamentals as stream_funds
-from stocklake.streaming import index as stream_index
+from stocklake.jobs import JOBS
+from stocklake.plans import reference_sql
 
-QUERIES = {
-    "bar_csv_staging": bars.bar_csv_staging, "bar_gap_report": quality.bar_gap_report,
-    "bar_latest_revision": bars.bar_latest_revision, "bar_load_counts": bars.bar_load_counts,
-    "bar_rejects": bars.bar_rejects, "bar_revisions": quality.bar_revisions,
-    "bar_sanity_check": quality.bar_sanity_check, "daily_candle_rollup": candles.daily_candle_rollup,
-    "daily_candles_enriched": candles.daily_candles_enriched, "daily_edge_rollup": candles.daily_edge_rollup,
-    "daily_market_summary": candles.daily_market_summary, "daily_returns": candles.daily_returns,
-    "daily_vwap": candles.daily_vwap, "failed_fetch_report": fundamentals.failed_fetch_report,
-    "feed_freshness": universe.feed_freshness, "fundamental_feed_audit": fundamentals.fundamental_feed_audit,
-    "fundamentals_changes": fundamentals.fundamentals_changes,
-    "fundamentals_daily_dedup": fundamentals.fundamentals_daily_dedup,
-    "fundamentals_snapshot_load": fundamentals.fundamentals_snapshot_load,
-    "hourly_resample": candles.hourly_resample, "index_history_gaps": index.index_history_gaps,
-    "index_session_bars": index.index_session_bars, "index_upsert": index.index_upsert,
-    "interval_reconciliation": candles.interval_reconciliation, "intraday_bar_load": bars.intraday_bar_load,
-    "late_arrival_report": quality.late_arrival_report, "latest_fundamentals": fundamentals.latest_fundamentals,
-    "latest_fundamentals_all": fundamentals.latest_fundamentals_all, "latest_index_bar": index.latest_index_bar,
-    "limit_universe": universe.limit_universe, "list_tickers": universe.list_tickers,
-    "lookup_miss_report": fundamentals.lookup_miss_report, "macro_asof_daily": macro.macro_asof_daily,
-    "macro_latest": macro.macro_latest, "macro_series_load": macro.macro_series_load,
-    "roster_messages": roster.roster_messages, "sector_membership_counts": universe.sector_membership_counts,
-    "sector_volume": candles.sector_volume, "stream_daily_candles": stream_bars.stream_daily_candles,
-    "stream_fundamentals": stream_funds.stream_fundamentals, "stream_index_upsert": stream_index.stream_index_upsert,
-    "stream_intraday_bars": stream_bars.stream_intraday_bars, "stream_symbol_lookup": stream_funds.stream_symbol_lookup,
-    "symbol_lookup": fundamentals.symbol_lookup, "ticker_master_audit": universe.ticker_master_audit,
-    "top_market_cap_per_sector": fundamentals.top_market_cap_per_sector,
-    "top_requested_symbols": fundamentals.top_requested_symbols, "top_volume_per_day": candles.top_volume_per_day,
-    "universe_coverage": universe.universe_coverage, "bar_volume_profile": candles.bar_volume_profile,
-}
+QUERIES = {name: JOBS[name] for name in reference_sql.names()}
 
 
-def test_every_reference_has_a_query():
-    assert set(reference_sql.names()) == set(QUERIES)
+def test_every_reference_has_a_job():
+    assert set(reference_sql.names()) <= set(JOBS)
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
