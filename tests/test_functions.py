@@ -84,3 +84,23 @@ def test_garbage_time_text_is_rejected_not_raised(spark):
     # 25 characters of made-up garbage, the length of a time with an offset
     got = one_column(spark, ["abcdefghijklmnopqrstuvwxy", "2026-03-02T09:30:00-0x:00"], "string", utc_instant)
     assert got == [None, None]
+
+
+def test_formatting_matches_duckdb_on_tricky_values(spark):
+    import duckdb
+    values = [1.005, 2.675, 0.125, -0.125, 0.375, 1.0005, 1234.5625, -1234.0625, 123456789.125, 0.0,
+              -0.004, 999.995, 1e15 + 0.5, 7.0 / 3.0, -2.5e-7, 1.5]
+    got = one_column(spark, values, "double", lambda c: F.struct(format_money(c), format_ratio(c)))
+    con = duckdb.connect()
+    con.execute("CREATE TABLE v(x DOUBLE)")
+    con.executemany("INSERT INTO v VALUES (?)", [(v,) for v in values])
+    want = con.execute("""
+        SELECT CASE WHEN x = trunc(x) THEN '$' || format('{:,}', CAST(x AS HUGEINT))
+                    WHEN x * 16 = floor(x * 16) AND (x * 16) % 2 <> 0
+                         THEN '$' || rtrim(rtrim(format('{:,.3f}', CAST(round(CAST(x AS DECIMAL(38, 4)), 3) AS DOUBLE)), '0'), '.')
+                    ELSE '$' || rtrim(rtrim(format('{:,.3f}', x), '0'), '.') END,
+               CASE WHEN x * 8 = floor(x * 8) AND (x * 8) % 2 <> 0
+                         THEN printf('%.2f', CAST(round(CAST(x AS DECIMAL(38, 3)), 2) AS DOUBLE))
+                    ELSE printf('%.2f', x) END
+        FROM v""").fetchall()
+    assert [tuple(g) for g in got] == want
