@@ -77,25 +77,33 @@ class CandleCloser:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         tables.create_if_absent(spark, self.state_path, _STATE, partition_by=["date"])
-        staged = f"{self.state_path}_staging/batch={batch_id}"
-        if not _complete(spark, staged):
+        # Two alternating staging slots, each tagged with the batch that wrote it: a replay
+        # after a failed commit finds its own complete merge; older merges are overwritten.
+        staged = f"{self.state_path}_staging/slot={batch_id % 2}"
+        if _staged_batch(spark, staged) != batch_id:
             # the batch's newest landings feed two plans; keep them instead of re-reading the batch
             fresh = newest_landing(batch, keys=("ticker", "date", "ts")).select(*_STATE_COLUMNS).persist()
             try:
                 touched = fresh.select("date").distinct()
                 known = tables.read_stored(spark, self.state_path, _STATE).join(touched, "date", "left_semi")
                 merged = newest_landing(known.select(*_STATE_COLUMNS).unionByName(fresh), keys=("ticker", "date", "ts"))
-                tables.write_new(merged, staged)
+                tables.write_new(merged.withColumn("_batch", F.lit(batch_id).cast("long")), staged)
             finally:
                 fresh.unpersist()
-        # A replay after a failed commit reuses the complete staged merge of this batch.
-        merged = tables.read_stored(spark, staged, _STATE)
-        tables.overwrite_partitions(tables.cluster_for_write(merged.select(*_STATE.names), ["date"]),
-                                    self.state_path, partition_by=["date"])
+        merged = spark.read.parquet(staged).select(*_STATE.names)
+        tables.overwrite_partitions(tables.cluster_for_write(merged, ["date"]), self.state_path, partition_by=["date"])
         candles = tables.cluster_for_write(daily_candles(merged).select(*schemas.DAILY_BARS.names), ["date"])
         tables.overwrite_partitions(candles, self.candles_path, partition_by=["date"])
 
 
+def _staged_batch(spark: SparkSession, path: str) -> int | None:
+    """The batch id a complete staging slot holds, or None."""
+    if not _complete(spark, path):
+        return None
+    row = spark.read.parquet(path).select("_batch").limit(1).collect()
+    return row[0]["_batch"] if row else None
+
+
 def _complete(spark: SparkSession, path: str) -> bool:
     """Whether a table folder was fully written (its job committed)."""
     try:
