@@ -102,9 +102,8 @@ def _feed(spark, base_dir):
 
 def fundamentals_snapshot_load(spark: SparkSession, base_dir: str) -> DataFrame:
     run = work_path(spark, "fundamentals")
-    load_snapshots(*_feed(spark, base_dir), f"{run}/fundamentals", skipped_path=f"{run}/skipped")
-    target = f"{run}/fundamentals"
-    return tables.read_stored(spark, target, schemas.FUNDAMENTALS)
+    done = load_snapshots(*_feed(spark, base_dir), f"{run}/fundamentals", skipped_path=f"{run}/skipped")
+    return tables.read_stored(spark, done.target, schemas.FUNDAMENTALS)
 
 
 def failed_fetch_report(spark: SparkSession, base_dir: str) -> DataFrame:
