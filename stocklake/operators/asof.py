@@ -22,9 +22,12 @@ def asof_latest(left: DataFrame, right: DataFrame, by: Sequence[str], on: str,
 
     ``right`` must already hold one row per (``by``, ``on``).  The matched right
     columns are added under their own names, with the right ``on`` as
-    ``right_on_as``; with no match they are NULL.
+    ``right_on_as``; with no match they are NULL.  As in an equality join, a
+    NULL key never matches.
     """
     by = list(by)
+    for c in by:
+        right = right.where(F.col(c).isNotNull())
     left_cols = [c for c in left.columns if c not in by and c != on]
     lhs = left.select(*by, on, F.lit(1).alias("_side"), F.struct(*left_cols).alias("_left"))
     rhs = right.select(*by, on, F.lit(0).alias("_side"),
