@@ -4,7 +4,10 @@ Spark has no as-of join operator.  Both sides are unioned into one stream per
 key, sorted by time with right rows first on equal times, and a running
 ``last(..., ignorenulls)`` window carries the latest right row forward.  This is
 one shuffle on the key and a sort inside each partition; no pairs are formed, so
-the cost stays linear however many right rows a key has.
+the cost stays linear however many right rows a key has.  All rows of one key
+meet in one task, so it is meant for series whose rows per key are bounded
+(daily candles, daily snapshots, macro observations); for finer series add a
+coarser time bucket to the key.
 """
 
 from __future__ import annotations
