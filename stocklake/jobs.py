@@ -64,6 +64,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "stream_fundamentals": stream_funds.stream_fundamentals,
     "stream_symbol_lookup": stream_funds.stream_symbol_lookup,
     "bar_volume_profile": candles.bar_volume_profile,
+    "sector_daily_returns": candles.sector_daily_returns,
 }
 
 

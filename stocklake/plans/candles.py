@@ -211,3 +211,18 @@ def volume_profile(bars15: DataFrame) -> DataFrame:
 
 def bar_volume_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     return volume_profile(_compact15(spark, base_dir)).select("ticker", "slot", "bars", "volume", "share")
+
+
+def sector_returns(daily: DataFrame, ticker_master: DataFrame) -> DataFrame:
+    """Per day and sector: tickers with a close-to-close return, their average return,
+    and how many rose and fell.  Sector as in ``sector_of``; no sector is its own group."""
+    r = returns(daily).where(F.col("daily_return").isNotNull())
+    joined = r.join(sector_of(ticker_master), on="ticker", how="left")
+    ret = F.col("daily_return")
+    return joined.groupBy("date", "sector").agg(
+        F.count(F.lit(1)).alias("tickers"), F.avg(ret).alias("avg_return"),
+        F.count_if(ret > 0).alias("gainers"), F.count_if(ret < 0).alias("losers"))
+
+
+def sector_daily_returns(spark: SparkSession, base_dir: str) -> DataFrame:
+    return sector_returns(_daily(spark, base_dir), read_table(spark, base_dir, "ticker_master"))

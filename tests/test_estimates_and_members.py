@@ -127,3 +127,23 @@ def test_hourly_load_on_clean_tables(spark, data_root, tmp_path):
     assert got.count() == len(expected)
     want_null = int(expected.Volume.isna().sum())
     assert got.where("volume IS NULL").count() == want_null
+
+
+def test_sector_daily_returns_brute_force(spark, data_root):
+    from stocklake.plans import candles
+    folder = str(data_root / "sf0.01")
+    rets = candles.daily_returns(spark, folder).toPandas()
+    master = pd.read_parquet(f"{folder}/ticker_master.parquet")
+    sectors = master.dropna(subset=["ticker"]).groupby("ticker")["sector"].min()
+    rets = rets[rets.daily_return.notna()].copy()
+    rets["sector"] = rets.ticker.map(sectors)
+    want = {}
+    for (day, sector), g in rets.groupby(["date", rets.sector.fillna("\0")]):
+        want[(day, None if sector == "\0" else sector)] = (len(g), g.daily_return.mean(),
+                                                           int((g.daily_return > 0).sum()),
+                                                           int((g.daily_return < 0).sum()))
+    got = {(r.date, r.sector): (r.tickers, r.avg_return, r.gainers, r.losers)
+           for r in candles.sector_daily_returns(spark, folder).collect()}
+    assert set(got) == set(want)
+    for k, (n, avg, up, down) in want.items():
+        assert got[k][0] == n and abs(got[k][1] - avg) < 1e-12 and got[k][2:] == (up, down)
