@@ -20,11 +20,18 @@ def _col(c) -> Column:
 def wall_clock(c) -> Column:
     """The written date and time as TIMESTAMP_NTZ, offset dropped; NULL when unreadable.
 
-    The pattern fixes the layout; the cast rejects dates and times that do not
-    exist (hour 25, February 30).
+    The pattern fixes the layout (so every field is plain digits); building the
+    timestamp from the fields rejects dates and times that do not exist (hour 25,
+    February 30, second 60).  This is cheaper than a general string cast.
     """
     c = _col(c)
-    return F.when(c.rlike(TIME_TEXT), c.try_cast("timestamp_ntz"))
+
+    def field(pos: int, width: int) -> Column:
+        return F.substring(c, pos, width).cast("int")
+
+    second = field(18, 2)
+    built = F.try_make_timestamp_ntz(field(1, 4), field(6, 2), field(9, 2), field(12, 2), field(15, 2), second)
+    return F.when(c.rlike(TIME_TEXT) & (second < 60), built)
 
 
 def offset_minutes(c) -> Column:
