@@ -14,9 +14,9 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
                   app_name: str = "stocklake") -> SparkSession:
     """A session configured the way the jobs expect.
 
-    Adaptive execution re-plans joins and partition counts at run time, the
-    session clock is UTC so no job depends on the machine's zone, and the web
-    UI stays off.
+    Adaptive execution re-plans joins and partition counts at run time and
+    splits skewed joins, the session clock is UTC, small files split over all
+    cores, and the web UI stays off.
     """
     builder = (
         SparkSession.builder.master(master)
@@ -26,6 +26,9 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
+        # Landing files are often small; a low per-file open cost lets one small file split
+        # over all cores instead of a couple of tasks.  Large files still split at 128 MB.
+        .config("spark.sql.files.openCostInBytes", str(1 << 20))
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
