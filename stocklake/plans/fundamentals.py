@@ -177,7 +177,12 @@ def answer_lookups(requests: DataFrame, snapshots: DataFrame) -> DataFrame:
     Symbols match exactly: no trimming, case folding or rewriting, and NULL
     matches nothing.  The latest-snapshot side has one row per symbol.
     """
-    latest = latest_per_symbol(snapshots).withColumnRenamed("symbol", "_matched")
+    return answer_from_latest(requests, latest_per_symbol(snapshots))
+
+
+def answer_from_latest(requests: DataFrame, latest: DataFrame) -> DataFrame:
+    """``answer_lookups`` against an already reduced table of one snapshot per symbol."""
+    latest = latest.withColumnRenamed("symbol", "_matched")
     joined = requests.join(latest, requests["symbol"] == latest["_matched"], "left")
     found = F.col("_matched").isNotNull()
     return joined.select("request_id", "symbol", "date", *schemas.MEASURES,

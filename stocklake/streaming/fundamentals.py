@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stocklake import schemas
-from stocklake.plans.fundamentals import answer_lookups, skip_reason, snapshots_from
+from stocklake.plans.fundamentals import answer_from_latest, latest_per_symbol, skip_reason, snapshots_from
 from stocklake.session import work_path
 from stocklake.sinks import tables
 from stocklake.sources.landed import in_universe, read_table
@@ -38,9 +38,10 @@ def stream_fundamentals(spark: SparkSession, base_dir: str, landing: str | None
     return tables.read_stored(spark, f"{run}/fundamentals", schemas.FUNDAMENTALS)
 
 
-def start_lookups(requests: DataFrame, snapshots: DataFrame, target: str, checkpoint: str, **trigger):
-    """Answer a stream of lookups against static snapshots (a stream-static join)."""
-    answers = answer_lookups(requests.select("request_id", "symbol"), snapshots)
+def start_lookups(requests: DataFrame, latest: DataFrame, target: str, checkpoint: str, **trigger):
+    """Answer a stream of lookups against a static table of each symbol's newest snapshot
+    (a stream-static join; the static side is read, not re-aggregated, per micro-batch)."""
+    answers = answer_from_latest(requests.select("request_id", "symbol"), latest)
     return start_file_sink(answers, target, checkpoint, **trigger)
 
 
@@ -48,6 +49,8 @@ def stream_symbol_lookup(spark: SparkSession, base_dir: str, landing: str | None
                          max_files_per_trigger: int | None = None) -> DataFrame:
     run = run or work_path(spark, "lookup-stream")
     requests = open_feed(spark, base_dir, "lookup_requests", schemas.LOOKUP_REQUESTS, landing, max_files_per_trigger)
-    run_to_end(start_lookups(requests, read_table(spark, base_dir, "fundamentals_history"), f"{run}/answers",
-                             f"{run}/_checkpoints/answers"))
+    # reduce the history to one snapshot per symbol once, before the stream starts
+    tables.write_new(latest_per_symbol(read_table(spark, base_dir, "fundamentals_history")), f"{run}/latest")
+    latest = tables.read_stored(spark, f"{run}/latest", schemas.FUNDAMENTALS)
+    run_to_end(start_lookups(requests, latest, f"{run}/answers", f"{run}/_checkpoints/answers"))
     return tables.read_stored(spark, f"{run}/answers", ANSWERS)
