@@ -51,13 +51,23 @@ def write_new(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> Non
 
 def create_if_absent(spark: SparkSession, path: str, schema: StructType, partition_by: Sequence[str] = ()) -> None:
     """Create an empty table with ``schema``; an existing table is left alone."""
-    empty = spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
-    writer = empty.write.mode("ignore")
+    writer = _empty(spark, schema).write.mode("ignore")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
 
 
 def read_stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a stored table back with its schema and in its column order."""
-    return spark.read.schema(schema).parquet(path).select(*schema.names)
+    """Read a stored table back with its schema and in its column order; a table
+    that was never written (an empty first load) reads as empty."""
+    from pyspark.errors import AnalysisException
+    try:
+        return spark.read.schema(schema).parquet(path).select(*schema.names)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" not in str(err):
+            raise
+        return _empty(spark, schema)
+
+
+def _empty(spark: SparkSession, schema: StructType) -> DataFrame:
+    return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])

@@ -38,6 +38,7 @@ def test_empty_intraday_input_leaves_target_untouched(spark, tmp_path):
     master = spark.createDataFrame(MASTER, schemas.TICKERS)
     report = load_intraday(feed, master, str(tmp_path / "bars"), str(tmp_path / "rejects"))
     assert report.rows_read == 0 and not (tmp_path / "bars").exists()
+    assert tables.read_stored(spark, report.target, schemas.BARS).count() == 0
 
 
 def test_hourly_load_is_all_or_nothing(spark, tmp_path):
