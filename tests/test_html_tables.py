@@ -39,3 +39,26 @@ def test_member_table_rows(spark):
     from pyspark.sql import functions as F
     pages2 = pages.withColumn("fetched_at", F.current_timestamp().cast("timestamp_ntz"))
     assert [r.page_id for r in pages_without_table(pages2).collect()] == [2]
+
+
+def test_member_rows_on_messy_markup():
+    # Made-up page: upper-case tags, a commented-out row, unclosed td/tr, character references.
+    page = """<HTML><BODY><script>var t = "<table id='constituents'>";</script>
+    <TABLE ID="constituents"><TR><TH>Symbol</TH></TR>
+    <!-- <tr><td>HIDDEN</td></tr> -->
+    <TR><TD>AAA<TD>A &#38; Co<TD>T<TD>S<TD>L<TD>D<TD>C<TD>F
+    <TR><TD><A HREF="x">BB.B</A> <A>second</A><TD>B&eacute;ta<TD>T<TD>S<TD>L<TD>D<TD>C<TD>F</TR>
+    </TABLE><table id="constituents"><tr><td>later table</td></tr></table></BODY></HTML>"""
+    found, rows = member_rows(page)
+    assert found
+    assert len(rows) == 3
+    header, first, second = rows
+    assert header[0] == []
+    assert first[0][:2] == ["AAA", "A & Co"] and first[1] is None and len(first[0]) == 8
+    assert second[1] == "BB.B" and second[0][1] == "Béta" and len(second[0]) == 8
+
+
+def test_empty_link_text_is_used_as_is():
+    page = "<table id='constituents'><tr><th>h</th></tr><tr><td><a href='x'></a>ZZ</td></tr></table>"
+    found, rows = member_rows(page)
+    assert found and rows[1][1] == "" and rows[1][0][0] == "ZZ"
