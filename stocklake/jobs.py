@@ -65,6 +65,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "stream_symbol_lookup": stream_funds.stream_symbol_lookup,
     "bar_volume_profile": candles.bar_volume_profile,
     "sector_daily_returns": candles.sector_daily_returns,
+    "fundamentals_staleness": candles.fundamentals_staleness,
 }
 
 

@@ -226,3 +226,21 @@ def sector_returns(daily: DataFrame, ticker_master: DataFrame) -> DataFrame:
 
 def sector_daily_returns(spark: SparkSession, base_dir: str) -> DataFrame:
     return sector_returns(_daily(spark, base_dir), read_table(spark, base_dir, "ticker_master"))
+
+
+def snapshot_staleness(daily: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """For each daily candle, the date of the ticker's latest loaded fundamentals snapshot on
+    or before that day and its age in days (NULL when there is none yet)."""
+    per_day = snapshots.select("symbol", "date").distinct().withColumnRenamed("symbol", "ticker")
+    left = daily.select("ticker", "date")
+    out = asof_latest(left, per_day.withColumn("_has", F.lit(True)), by=["ticker"], on="date",
+                      right_cols=["_has"], right_on_as="snapshot_date")
+    return out.select("ticker", "date", "snapshot_date",
+                      F.datediff("date", "snapshot_date").alias("days_stale"))
+
+
+def fundamentals_staleness(spark: SparkSession, base_dir: str) -> DataFrame:
+    from stocklake.plans.fundamentals import snapshot_rows
+    snapshots = snapshot_rows(read_table(spark, base_dir, "fundamental_feed"),
+                              read_table(spark, base_dir, "ticker_master"))
+    return snapshot_staleness(_daily(spark, base_dir), snapshots)
