@@ -32,6 +32,9 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        # HTML pages go to Python in Arrow batches; 1,000 pages keeps a batch small even
+        # when pages are large.
+        .config("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
     )
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
