@@ -52,7 +52,8 @@ class IndexUpserter:
         touched = fresh.select("run_date").distinct()
         known = tables.read_stored(spark, self.winners, _RESPONSES).join(touched, "run_date", "left_semi")
         merged = newest_per_key(known.unionByName(fresh), ["run_date"], _ORDER).select(*_RESPONSES.names)
-        staged = f"{self.winners}_staging/batch={batch_id}"
+        # the merge is an idempotent max, so a replay may simply recompute into its slot
+        staged = f"{self.winners}_staging/slot={batch_id % 2}"
         tables.write_new(merged, staged)
         tables.overwrite_partitions(tables.read_stored(spark, staged, _RESPONSES), self.winners, ["run_date"])
         winners = tables.read_stored(spark, self.winners, _RESPONSES)
