@@ -13,7 +13,7 @@ from stocklake.plans.bars import bar_columns, clean_bars, tag_readability
 from stocklake.session import work_path
 from stocklake.sinks import tables
 from stocklake.sources.landed import in_universe, read_table
-from stocklake.streaming.common import open_feed, run_to_end, start_batches, start_file_sink
+from stocklake.streaming.common import open_feed, run_to_end, staged_batch, start_batches, start_file_sink
 
 
 def start_intraday(landed: DataFrame, ticker_master: DataFrame, target: str, rejects: str, checkpoint: str,
@@ -80,7 +80,7 @@ class CandleCloser:
         # Two alternating staging slots, each tagged with the batch that wrote it: a replay
         # after a failed commit finds its own complete merge; older merges are overwritten.
         staged = f"{self.state_path}_staging/slot={batch_id % 2}"
-        if _staged_batch(spark, staged) != batch_id:
+        if staged_batch(spark, staged) != batch_id:
             # the batch's newest landings feed two plans; keep them instead of re-reading the batch
             fresh = newest_landing(batch, keys=("ticker", "date", "ts")).select(*_STATE_COLUMNS).persist()
             try:
@@ -96,22 +96,6 @@ class CandleCloser:
         tables.overwrite_partitions(candles, self.candles_path, partition_by=["date"])
 
 
-def _staged_batch(spark: SparkSession, path: str) -> int | None:
-    """The batch id a complete staging slot holds, or None."""
-    if not _complete(spark, path):
-        return None
-    row = spark.read.parquet(path).select("_batch").limit(1).collect()
-    return row[0]["_batch"] if row else None
-
-
-def _complete(spark: SparkSession, path: str) -> bool:
-    """Whether a table folder was fully written (its job committed)."""
-    try:
-        return spark.read.format("text").load(f"{path}/_SUCCESS").count() >= 0
-    except Exception:
-        return False
-
-
 def stream_daily_candles(spark: SparkSession, base_dir: str, landing: str | None = None, run: str | None = None,
                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Close daily candles from the bar stream; returns the candle table once every

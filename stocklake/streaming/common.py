@@ -72,3 +72,19 @@ def run_to_end(*queries: StreamingQuery) -> None:
         q.awaitTermination()
         if q.exception():
             raise q.exception()
+
+
+def staged_batch(spark: SparkSession, path: str) -> int | None:
+    """The batch id a complete staging slot holds, or None."""
+    if not complete(spark, path):
+        return None
+    row = spark.read.parquet(path).select("_batch").limit(1).collect()
+    return row[0]["_batch"] if row else None
+
+
+def complete(spark: SparkSession, path: str) -> bool:
+    """Whether a table folder was fully written (its job committed)."""
+    try:
+        return spark.read.format("text").load(f"{path}/_SUCCESS").count() >= 0
+    except Exception:
+        return False
