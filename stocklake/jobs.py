@@ -71,7 +71,8 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
 
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="stocklake", description="Run one stocklake job over a folder of tables.")
-    parser.add_argument("job", choices=sorted(JOBS))
+    parser.add_argument("job", choices=sorted(JOBS), metavar="JOB",
+                        help="job to run: " + ", ".join(sorted(JOBS)))
     parser.add_argument("folder", help="folder holding the landed and stored tables")
     parser.add_argument("--show", type=int, default=20, help="rows of the result to print")
     args = parser.parse_args(argv)
