@@ -1,4 +1,5 @@
 -- The staged CSV copy read back equals the rows one intraday load stores: readable 15-minute bars of universe tickers, repeats kept.
+-- NaN is recognised by its text form: DuckDB can fold isnan() away using parquet column statistics.
 WITH universe AS (SELECT DISTINCT ticker FROM ticker_master WHERE ticker IS NOT NULL),
 parsed AS (
     SELECT b.*,
@@ -8,11 +9,11 @@ parsed AS (
     WHERE b.interval = '15m' AND b.ticker IN (SELECT ticker FROM universe)
 )
 SELECT ticker, ts,
-       CASE WHEN isnan(Open) THEN NULL ELSE Open END AS open,
-       CASE WHEN isnan(High) THEN NULL ELSE High END AS high,
-       CASE WHEN isnan(Low) THEN NULL ELSE Low END AS low,
-       CASE WHEN isnan(Close) THEN NULL ELSE Close END AS close,
-       COALESCE(CASE WHEN isnan(Volume) THEN NULL ELSE trunc(Volume) END, 0)::BIGINT AS volume,
+       CASE WHEN (CAST(Open AS VARCHAR) IN ('nan', '-nan')) THEN NULL ELSE Open END AS open,
+       CASE WHEN (CAST(High AS VARCHAR) IN ('nan', '-nan')) THEN NULL ELSE High END AS high,
+       CASE WHEN (CAST(Low AS VARCHAR) IN ('nan', '-nan')) THEN NULL ELSE Low END AS low,
+       CASE WHEN (CAST(Close AS VARCHAR) IN ('nan', '-nan')) THEN NULL ELSE Close END AS close,
+       COALESCE(CASE WHEN (CAST(Volume AS VARCHAR) IN ('nan', '-nan')) THEN NULL ELSE trunc(Volume) END, 0)::BIGINT AS volume,
        fetched_at, interval, CAST(ts AS DATE) AS date
 FROM parsed
 WHERE ts IS NOT NULL

@@ -1,4 +1,5 @@
 -- Per ticker-day with 15-minute bars: session bars present and the missing session times.
+-- NaN is recognised by its text form: DuckDB can fold isnan() away using parquet column statistics.
 WITH parsed AS (
     SELECT b.*,
            CASE WHEN regexp_full_match(Datetime, '[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}([+-][0-9]{2}:[0-9]{2})?')
@@ -7,11 +8,11 @@ WITH parsed AS (
 ),
 bars AS (
     SELECT ticker, interval, ts,
-           CASE WHEN isnan(Open) THEN NULL ELSE Open END AS open,
-           CASE WHEN isnan(High) THEN NULL ELSE High END AS high,
-           CASE WHEN isnan(Low) THEN NULL ELSE Low END AS low,
-           CASE WHEN isnan(Close) THEN NULL ELSE Close END AS close,
-           (CASE WHEN isnan(Volume) THEN NULL ELSE trunc(Volume) END)::BIGINT AS volume,
+           CASE WHEN (CAST(Open AS VARCHAR) IN ('nan', '-nan')) THEN NULL ELSE Open END AS open,
+           CASE WHEN (CAST(High AS VARCHAR) IN ('nan', '-nan')) THEN NULL ELSE High END AS high,
+           CASE WHEN (CAST(Low AS VARCHAR) IN ('nan', '-nan')) THEN NULL ELSE Low END AS low,
+           CASE WHEN (CAST(Close AS VARCHAR) IN ('nan', '-nan')) THEN NULL ELSE Close END AS close,
+           (CASE WHEN (CAST(Volume AS VARCHAR) IN ('nan', '-nan')) THEN NULL ELSE trunc(Volume) END)::BIGINT AS volume,
            fetched_at
     FROM parsed WHERE ts IS NOT NULL
 ),

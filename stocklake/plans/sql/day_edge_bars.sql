@@ -2,6 +2,7 @@
 -- Rows at equal times are ordered latest fetched_at first, then greatest (close, high, low, open, volume),
 -- NULLs last, in both directions; so the first row is the best row at the earliest time and its position
 -- from the close is (rows of the day) - (rows at that time) + 1, and symmetrically for the last row.
+-- NaN is recognised by its text form: DuckDB can fold isnan() away using parquet column statistics.
 WITH universe AS (SELECT DISTINCT ticker FROM ticker_master WHERE ticker IS NOT NULL),
 parsed AS (
     SELECT b.*,
@@ -12,11 +13,11 @@ parsed AS (
 ),
 stored AS (
     SELECT ticker, ts, CAST(ts AS DATE) AS date,
-           CASE WHEN isnan(Open) THEN NULL ELSE Open END AS open,
-           CASE WHEN isnan(High) THEN NULL ELSE High END AS high,
-           CASE WHEN isnan(Low) THEN NULL ELSE Low END AS low,
-           CASE WHEN isnan(Close) THEN NULL ELSE Close END AS close,
-           COALESCE(CASE WHEN isnan(Volume) THEN NULL ELSE trunc(Volume) END, 0)::BIGINT AS volume,
+           CASE WHEN (CAST(Open AS VARCHAR) IN ('nan', '-nan')) THEN NULL ELSE Open END AS open,
+           CASE WHEN (CAST(High AS VARCHAR) IN ('nan', '-nan')) THEN NULL ELSE High END AS high,
+           CASE WHEN (CAST(Low AS VARCHAR) IN ('nan', '-nan')) THEN NULL ELSE Low END AS low,
+           CASE WHEN (CAST(Close AS VARCHAR) IN ('nan', '-nan')) THEN NULL ELSE Close END AS close,
+           COALESCE(CASE WHEN (CAST(Volume AS VARCHAR) IN ('nan', '-nan')) THEN NULL ELSE trunc(Volume) END, 0)::BIGINT AS volume,
            fetched_at
     FROM parsed WHERE ts IS NOT NULL
 ),

@@ -1,4 +1,5 @@
 -- The five largest companies of each sector by market cap, from their latest loaded snapshot.
+-- NaN is recognised by its text form: DuckDB can fold isnan() away using parquet column statistics.
 WITH universe AS (SELECT DISTINCT ticker FROM ticker_master WHERE ticker IS NOT NULL),
 snap AS (
     SELECT ticker AS symbol, CAST(fetched_at AS DATE) AS date,
@@ -26,6 +27,6 @@ ranked AS (
     SELECT s.sector, row_number() OVER (PARTITION BY s.sector ORDER BY l.market_cap DESC, l.symbol COLLATE "binary")
                AS rank, l.symbol, l.market_cap, l.date
     FROM latest l LEFT JOIN sectors s ON s.ticker = l.symbol
-    WHERE l.market_cap IS NOT NULL AND NOT isnan(l.market_cap)
+    WHERE l.market_cap IS NOT NULL AND NOT (CAST(l.market_cap AS VARCHAR) IN ('nan', '-nan'))
 )
 SELECT sector, rank::INTEGER AS rank, symbol, market_cap, date FROM ranked WHERE rank <= 5
