@@ -13,12 +13,16 @@ def _col(c) -> Column:
 def json_object_keys_or_null(c) -> Column:
     """Keys of a payload that is one complete JSON object; NULL for anything else.
 
-    Truncated text, arrays, bare strings and trailing text after the object are
-    not one complete object.
+    Truncated text, arrays, bare strings, trailing text after the object, names or text
+    in single quotes and repeated keys (which leave a value in doubt) are not one
+    complete object.
     """
     c = _col(c)
-    trimmed = F.rtrim(c, F.lit(" \t\n\r"))
-    return F.when(trimmed.endswith(F.lit("}")), F.json_object_keys(c))
+    # The parser stops at the end of the first value.  Wrapped in brackets, whatever follows
+    # it must parse too; text that closes one kind of bracket itself breaks the other kind.
+    whole = (F.try_parse_json(F.concat(F.lit("["), c, F.lit("]"))).isNotNull()
+             & F.try_parse_json(F.concat(F.lit('{"value":'), c, F.lit("}"))).isNotNull())
+    return F.when(whole, F.json_object_keys(c))
 
 
 def number_fields(c, keys: list[str]) -> Column:

@@ -23,7 +23,8 @@ from stocklake.streaming import index as stream_index
 JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "intraday_bar_load": bars.intraday_bar_load, "hourly_bar_load": bars.hourly_bar_load,
     "bar_rejects": bars.bar_rejects, "bar_load_counts": bars.bar_load_counts,
-    "bar_csv_staging": bars.bar_csv_staging, "bar_latest_revision": bars.bar_latest_revision,
+    "bar_csv_staging": bars.bar_csv_staging, "bar_export": bars.bar_export,
+    "bar_latest_revision": bars.bar_latest_revision,
     "daily_candle_rollup": candles.daily_candle_rollup, "daily_edge_rollup": candles.daily_edge_rollup,
     "day_edge_bars": candles.day_edge_bars, "hourly_resample": candles.hourly_resample,
     "interval_reconciliation": candles.interval_reconciliation, "daily_vwap": candles.daily_vwap,

@@ -22,6 +22,18 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _packed(order: Sequence, others: Sequence[str]) -> Column:
+    """The ordering, then the remaining columns; a column that takes part in the ordering is carried once."""
+    fields, seen = [], set()
+    for i, o in enumerate(order):
+        if not isinstance(o, str) or o not in others:
+            fields.append(_col(o).alias(f"_order{i}"))
+        elif o not in seen:
+            seen.add(o)
+            fields.append(F.col(o))
+    return F.struct(*fields, *[F.col(c) for c in others if c not in seen])
+
+
 def pick_per_key(df: DataFrame, keys: Sequence[str], order: Sequence, *, newest: bool = True,
                  count_as: str | None = None) -> DataFrame:
     """One row per ``keys``: the row with the greatest (or, with ``newest=False``, the
@@ -31,8 +43,7 @@ def pick_per_key(df: DataFrame, keys: Sequence[str], order: Sequence, *, newest:
     """
     keys = list(keys)
     others = [c for c in df.columns if c not in keys]
-    packed = F.struct(*[_col(o).alias(f"_order{i}") for i, o in enumerate(order)],
-                      *[F.col(c) for c in others])
+    packed = _packed(order, others)
     pick = F.max if newest else F.min
     aggs = [pick(packed).alias("_winner")]
     if count_as:
@@ -58,7 +69,6 @@ def top_one(df: DataFrame, order: Sequence) -> DataFrame:
     compares one row per partition.
     """
     others = list(df.columns)
-    packed = F.struct(*[_col(o).alias(f"_order{i}") for i, o in enumerate(order)],
-                      *[F.col(c) for c in others])
+    packed = _packed(order, others)
     best = df.agg(F.max(packed).alias("_winner")).where(F.col("_winner").isNotNull())
     return best.select(*[F.col("_winner")[c].alias(c) for c in others])

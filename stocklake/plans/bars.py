@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 
 from stocklake import schemas
 from stocklake.functions.numbers import nan_to_null, volume_or_null, volume_or_zero
-from stocklake.functions.times import wall_clock
+from stocklake.functions.times import format_iso, wall_clock
 from stocklake.operators.latest import newest_per_key
+from stocklake.operators.wide import union_frames
 from stocklake.session import work_path
 from stocklake.sinks import tables
 from stocklake.sources.landed import in_universe, read_table
@@ -96,6 +97,7 @@ class LoadReport:
     rows_rejected: int
     target: str
     rejects: str | None = None
+    failed_runs: tuple = ()
 
 
 def load_intraday(bar_feed: DataFrame, ticker_master: DataFrame, target: str,
@@ -123,27 +125,33 @@ def load_intraday(bar_feed: DataFrame, ticker_master: DataFrame, target: str,
     return LoadReport(stored + rejected, stored, rejected, target, rejects)
 
 
+def failed_hourly_runs(landed: DataFrame) -> list:
+    """Days whose run has a row with a missing or unreadable time; at most one value per calendar day."""
+    failed = landed.where(wall_clock("Datetime").isNull()).select("date").distinct()
+    return sorted(r["date"] for r in failed.collect())
+
+
+def hourly_rows(bar_feed: DataFrame, ticker_master: DataFrame, failed: list) -> DataFrame:
+    """Stored-bar rows of all hourly runs but the ``failed`` ones."""
+    landed = landed_bars(bar_feed, ticker_master, "1h")
+    return bar_columns(landed.where(~F.col("date").isin(failed)), volume_or_null)
+
+
 def load_hourly(bar_feed: DataFrame, ticker_master: DataFrame, target: str) -> LoadReport:
-    """Append every universe ticker's hourly bars to ``target``, all or nothing.
+    """Append every universe ticker's hourly bars to ``target``, all or nothing per run.
 
-    A missing or unreadable time anywhere in the input fails the write job
-    through ``raise_error``; Spark's commit protocol then discards the job's
-    files, so the target keeps its previous content.  No separate validation pass
-    is needed.  Missing volume stays NULL on this path.
+    A run fetches one day.  A missing or unreadable time anywhere in a run fails
+    that run: none of its rows are stored, and the report names its day.  Other
+    runs are unaffected.  Missing volume stays NULL on this path.
     """
-    landed = landed_bars(bar_feed, ticker_master, "1h")
-    checked = landed.withColumn(
-        "Datetime",
-        F.when(wall_clock("Datetime").isNull(),
-               F.raise_error(F.concat(F.lit("unreadable bar time for "), F.coalesce("ticker", F.lit("?")),
-                                      F.lit(": "), F.coalesce("Datetime", F.lit("NULL")))))
-        .otherwise(F.col("Datetime")))
-    rows = tables.cluster_for_write(bar_columns(checked, volume_or_null), ["interval", "date"])
+    failed = failed_hourly_runs(landed_bars(bar_feed, ticker_master, "1h"))
+    rows = tables.cluster_for_write(hourly_rows(bar_feed, ticker_master, failed), ["interval", "date"])
     seen = Observation("hourly")
+    tables.create_if_absent(bar_feed.sparkSession, target, schemas.BARS, partition_by=["interval", "date"])
     tables.append(rows.observe(seen, F.count(F.lit(1)).alias("n")), target,
                   partition_by=["interval", "date"])
     n = seen.get["n"]
-    return LoadReport(n, n, 0, target)
+    return LoadReport(n, n, 0, target, failed_runs=tuple(failed))
 
 
 def latest_revision(bar_feed: DataFrame) -> DataFrame:
@@ -189,6 +197,27 @@ def hourly_bar_load(spark: SparkSession, base_dir: str) -> DataFrame:
     return tables.read_stored(spark, report.target, schemas.BARS)
 
 
+# Escapes of characters that end a line; '%' itself comes first, so that escapes stay unambiguous.
+LINE_ESCAPES = {"%": "%25", "\n": "%0A", "\r": "%0D"}
+EMPTY = "%"
+
+
+def _one_line(column: str):
+    """Text with line breaks escaped, and a mark for empty text."""
+    escaped = F.col(column)
+    for character, escape in LINE_ESCAPES.items():
+        escaped = F.replace(escaped, F.lit(character), F.lit(escape))
+    return F.when(F.col(column) == "", F.lit(EMPTY)).otherwise(escaped)
+
+
+def _many_lines(column: str):
+    """The text that ``_one_line`` escaped."""
+    plain = F.col(column)
+    for character, escape in reversed(LINE_ESCAPES.items()):
+        plain = F.replace(plain, F.lit(escape), F.lit(character))
+    return F.when(F.col(column) == EMPTY, F.lit("")).otherwise(plain)
+
+
 def stage_csv(df: DataFrame, staging: str) -> DataFrame:
     """Stage stored bars as a CSV copy inside ``staging`` and read it back.
 
@@ -197,13 +226,18 @@ def stage_csv(df: DataFrame, staging: str) -> DataFrame:
     and nothing already in ``staging`` is deleted.  Timestamps carry
     microseconds on both sides of the round trip; an I/O error or a row that
     does not parse fails the job.
+
+    Text keeps its spaces; line breaks and empty text are written as escapes, so
+    every row is one line and a large file can be split.
     """
     options = {"header": "true", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
-               "dateFormat": "yyyy-MM-dd", "nullValue": "", "emptyValue": '""'}
+               "dateFormat": "yyyy-MM-dd", "nullValue": "", "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+    text = [f.name for f in schemas.BARS.fields if f.dataType == schemas.S]
     copy = f"{staging.rstrip('/')}/copy-{uuid.uuid4().hex}"
-    df.select(*schemas.BAR_COLUMNS).write.mode("errorifexists").options(**options).csv(copy)
+    df.select(*schemas.BAR_COLUMNS).withColumns({c: _one_line(c) for c in text}).write.mode("errorifexists").options(**options).csv(copy)
     spark = df.sparkSession
-    return spark.read.schema(schemas.BARS).options(**options, mode="FAILFAST").csv(copy)
+    staged = spark.read.schema(schemas.BARS).options(**options, mode="FAILFAST").csv(copy)
+    return staged.withColumns({c: _many_lines(c) for c in text})
 
 
 def bar_csv_staging(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -211,6 +245,16 @@ def bar_csv_staging(spark: SparkSession, base_dir: str) -> DataFrame:
     return stage_csv(intraday_rows(bar_feed, ticker_master), f"{work_path(spark, 'bar-staging')}/csv")
 
 
+def bar_export(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Export the stored bars of both intervals as one table with ISO time text."""
+    bar_feed, ticker_master = _inputs(spark, base_dir)
+    failed = failed_hourly_runs(landed_bars(bar_feed, ticker_master, "1h"))
+    stored = union_frames([intraday_rows(bar_feed, ticker_master), hourly_rows(bar_feed, ticker_master, failed)])
+    target = f"{work_path(spark, 'bar-export')}/bars"
+    tables.write_new(stored.select("ticker", "interval", format_iso("ts").alias("timestamp"), *PRICE_COLUMNS, "volume"), target)
+    return spark.read.parquet(target)
+
+
 def bar_latest_revision(spark: SparkSession, base_dir: str) -> DataFrame:
     """Compact the landing to the newest version of every bar and store it
     partitioned by interval and date."""

@@ -10,7 +10,9 @@ from stocklake.sources.landed import read_table
 
 # Greeting appended to every roster message.
 GREETING = "Hello! :)"
-ROSTER_SCHEMA = "number int, people array<struct<craft string, name string>>"
+# People stay text at first, so that an odd element spoils only its own fields.
+ROSTER_SCHEMA = "number int, people array<string>"
+PERSON_SCHEMA = "craft string, name string"
 
 # Roster used when a response is unusable: (craft, name) pairs, 12 people.
 FALLBACK_ROSTER = [
@@ -31,6 +33,12 @@ FALLBACK_ROSTER = [
 FALLBACK_NUMBER = 12
 
 
+def _person(element):
+    """Craft and name of one element of the list, both NULL unless it is an object."""
+    fields = F.from_json(element, PERSON_SCHEMA)
+    return F.struct(fields["craft"].alias("craft"), fields["name"].alias("name"))
+
+
 def messages(responses: DataFrame, fallback=FALLBACK_ROSTER, fallback_number: int = FALLBACK_NUMBER,
              greeting: str = GREETING) -> DataFrame:
     """One message per person of each response.
@@ -47,7 +55,7 @@ def messages(responses: DataFrame, fallback=FALLBACK_ROSTER, fallback_number: in
     rows = responses.select(
         "request_id",
         F.when(usable, parsed["number"]).otherwise(F.lit(fallback_number)).alias("number"),
-        F.when(usable, parsed["people"]).otherwise(default_people).alias("people"))
+        F.when(usable, F.transform(parsed["people"], _person)).otherwise(default_people).alias("people"))
     people = rows.select("request_id", "number", F.inline("people"))
     text = F.concat(F.coalesce("name", F.lit("None")), F.lit(" is currently in space flying on the "),
                     F.coalesce("craft", F.lit("None")), F.lit("! "), F.lit(greeting))

@@ -104,6 +104,10 @@ class _MemberTable(HTMLParser):
             self._in_anchor = False
             self._anchor_done = True
 
+    def parse_marked_section(self, i, report=1):
+        """Sections like ``<![if ...]>`` are skipped up to their ``>``, as browsers do."""
+        return self.parse_bogus_comment(i)
+
     def handle_data(self, data):
         if self._cell is not None:
             self._cell.append(data)
@@ -119,8 +123,8 @@ def member_rows(html: str | None) -> tuple[bool, list[tuple[list[str], str | Non
     try:
         parser.feed(html)
         parser.close()
-    except Exception:
-        pass
+    except (AssertionError, ValueError):  # unreadable markup: the page is reported, not cut short
+        return False, []
     if parser.found and not parser.done:
         parser._close_row()
     return parser.found, parser.rows

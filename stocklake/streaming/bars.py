@@ -13,7 +13,7 @@ from stocklake.plans.bars import bar_columns, clean_bars, tag_readability
 from stocklake.session import work_path
 from stocklake.sinks import tables
 from stocklake.sources.landed import in_universe, read_table
-from stocklake.streaming.common import open_feed, run_to_end, staged_batch, start_batches, start_file_sink
+from stocklake.streaming.common import describe_batch, open_feed, run_to_end, staged_batch, start_batches, start_file_sink
 
 
 def start_intraday(landed: DataFrame, ticker_master: DataFrame, target: str, rejects: str, checkpoint: str,
@@ -80,16 +80,17 @@ class CandleCloser:
         # Two alternating staging slots, each tagged with the batch that wrote it: a replay
         # after a failed commit finds its own complete merge; older merges are overwritten.
         staged = f"{self.state_path}_staging/slot={batch_id % 2}"
-        if staged_batch(spark, staged) != batch_id:
-            # the batch's newest landings feed two plans; keep them instead of re-reading the batch
-            fresh = newest_landing(batch, keys=("ticker", "date", "ts")).select(*_STATE_COLUMNS).persist()
-            try:
-                touched = fresh.select("date").distinct()
-                known = tables.read_stored(spark, self.state_path, _STATE).join(touched, "date", "left_semi")
+        # the batch's newest landings feed two plans; keep them instead of re-reading the batch
+        fresh = newest_landing(batch, keys=("ticker", "date", "ts")).select(*_STATE_COLUMNS).persist()
+        try:
+            tag, dates = describe_batch(fresh, batch_id, "date")
+            if staged_batch(spark, staged) != tag:
+                # literal dates prune the state to the partitions that the batch touches
+                known = tables.read_stored(spark, self.state_path, _STATE).where(F.col("date").isin(dates))
                 merged = newest_landing(known.select(*_STATE_COLUMNS).unionByName(fresh), keys=("ticker", "date", "ts"))
-                tables.write_new(merged.withColumn("_batch", F.lit(batch_id).cast("long")), staged)
-            finally:
-                fresh.unpersist()
+                tables.write_new(merged.withColumn("_batch", F.lit(tag)), staged)
+        finally:
+            fresh.unpersist()
         merged = spark.read.parquet(staged).select(*_STATE.names)
         tables.overwrite_partitions(tables.cluster_for_write(merged, ["date"]), self.state_path, partition_by=["date"])
         candles = tables.cluster_for_write(daily_candles(merged).select(*schemas.DAILY_BARS.names), ["date"])

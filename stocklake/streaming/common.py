@@ -9,22 +9,29 @@ writers whose effects are idempotent per batch.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from stocklake.sources.landed import table_path
 
-def landing_of(base_dir: str, name: str, landing: str | None):
-    """(folder, file glob) of a feed: an explicit landing folder, or the table's
-    file inside ``base_dir``."""
+
+def landing_of(spark: SparkSession, base_dir: str, name: str, landing: str | None):
+    """(folder, file glob) of a feed: an explicit landing folder, the table's own folder
+    of part files, or a table of one file, which its name picks out of ``base_dir``."""
     if landing:
         return landing, None
+    table = table_path(base_dir, name)
+    path = spark._jvm.org.apache.hadoop.fs.Path(table)
+    if path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path).isDirectory():
+        return table, None
     return base_dir.rstrip("/"), f"{name}.parquet"
 
 
 def open_feed(spark: SparkSession, base_dir: str, name: str, schema: StructType, landing: str | None = None,
               max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream feed ``name``: files in the ``landing`` folder, or the table's file in ``base_dir``."""
-    folder, file_glob = landing_of(base_dir, name, landing)
+    """Stream feed ``name``: files in the ``landing`` folder, or the table in ``base_dir``."""
+    folder, file_glob = landing_of(spark, base_dir, name, landing)
     return read_landing(spark, folder, schema, max_files_per_trigger, file_glob)
 
 
@@ -74,8 +81,19 @@ def run_to_end(*queries: StreamingQuery) -> None:
             raise q.exception()
 
 
-def staged_batch(spark: SparkSession, path: str) -> int | None:
-    """The batch id a complete staging slot holds, or None."""
+def describe_batch(fresh: DataFrame, batch_id: int, date: str) -> tuple[str, list]:
+    """A tag that only a replay of the same batch shares, and the batch's distinct dates.
+
+    The tag holds the batch id and a checksum of the rows, so a batch that gets an old id
+    after its checkpoint was reset is not taken for a replay.
+    """
+    checksum = F.sum(F.xxhash64(*fresh.columns).cast("decimal(38,0)"))
+    row = fresh.agg(F.count("*").alias("n"), checksum.alias("sum"), F.collect_set(date).alias("dates")).first()
+    return f"{batch_id}:{row['n']}:{row['sum']}", sorted(row["dates"])
+
+
+def staged_batch(spark: SparkSession, path: str) -> str | None:
+    """The tag of the batch that a complete staging slot holds, or None."""
     if not complete(spark, path):
         return None
     row = spark.read.parquet(path).select("_batch").limit(1).collect()

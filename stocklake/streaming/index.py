@@ -11,7 +11,7 @@ from stocklake.plans.index import PRICE_TIE_BREAK, index_rows, merge_index
 from stocklake.session import work_path
 from stocklake.sinks import tables
 from stocklake.sources.landed import read_table
-from stocklake.streaming.common import open_feed, run_to_end, staged_batch, start_batches
+from stocklake.streaming.common import describe_batch, open_feed, run_to_end, staged_batch, start_batches
 
 _ORDER = ["fetched_at", "session_date", *PRICE_TIE_BREAK]
 _RESPONSES = schemas.StructType([
@@ -51,12 +51,12 @@ class IndexUpserter:
         # Two alternating staging slots tagged with their batch: a replay after a failed
         # commit reuses its own complete merge instead of re-merging half-replaced state.
         staged = f"{self.winners}_staging/slot={batch_id % 2}"
-        if staged_batch(spark, staged) != batch_id:
-            fresh = winning_responses(batch)
-            touched = fresh.select("run_date").distinct()
-            known = tables.read_stored(spark, self.winners, _RESPONSES).join(touched, "run_date", "left_semi")
+        fresh = winning_responses(batch)
+        tag, dates = describe_batch(fresh, batch_id, "run_date")
+        if staged_batch(spark, staged) != tag:
+            known = tables.read_stored(spark, self.winners, _RESPONSES).where(F.col("run_date").isin(dates))
             merged = newest_per_key(known.unionByName(fresh), ["run_date"], _ORDER).select(*_RESPONSES.names)
-            tables.write_new(merged.withColumn("_batch", F.lit(batch_id).cast("long")), staged)
+            tables.write_new(merged.withColumn("_batch", F.lit(tag)), staged)
         merged = spark.read.parquet(staged).select(*_RESPONSES.names)
         tables.overwrite_partitions(merged, self.winners, ["run_date"])
         winners = tables.read_stored(spark, self.winners, _RESPONSES)

@@ -69,17 +69,22 @@ def test_ratio_format_rounds_exact_binary_value(spark):
 def test_json_numbers_only(spark):
     # Payloads are made up for the test.
     payloads = ['{"a": 1.5, "b": "Infinity", "c": "123", "d": null, "e": true, "A": 2}', '{}', '{"a": 1',
-                '[1, 2]', '{"a": 7} trailing']
+                '[1, 2]', '{"a": 7} trailing', '{"a":1} {"b":2}', '{"a":1} junk}', "{'a':1}", '{"a":1}], [{"b":2}']
     df = spark.createDataFrame([(p,) for p in payloads], "p string")
     rows = df.select(json_object_keys_or_null("p").alias("k"),
                      number_fields("p", ["a", "b", "c", "d", "e"]).alias("m")).collect()
     assert rows[0]["k"] is not None and rows[1]["k"] == []
-    assert rows[2]["k"] is None and rows[3]["k"] is None and rows[4]["k"] is None
+    assert all(r["k"] is None for r in rows[2:])
     m = rows[0]["m"]
     assert (m["a"], m["b"], m["c"], m["d"], m["e"]) == (1.5, None, None, None, None)
     assert not any(math.isnan(v) for v in m if isinstance(v, float))
 
 
+def test_time_layout_is_exact(spark):
+    got = one_column(spark, ["2026-03-02T09:30:00\n", "2026-03-02T09:30:00+99:99", "2026-03-02T09:30:00-05:60"], "string", wall_clock)
+    assert got == [None, None, None]
+
+
 def test_garbage_time_text_is_rejected_not_raised(spark):
     # 25 characters of made-up garbage, the length of a time with an offset
     got = one_column(spark, ["abcdefghijklmnopqrstuvwxy", "2026-03-02T09:30:00-0x:00"], "string", utc_instant)

@@ -62,3 +62,11 @@ def test_empty_link_text_is_used_as_is():
     page = "<table id='constituents'><tr><th>h</th></tr><tr><td><a href='x'></a>ZZ</td></tr></table>"
     found, rows = member_rows(page)
     assert found and rows[1][1] == "" and rows[1][0][0] == "ZZ"
+
+
+def test_odd_marked_sections_cost_no_rows():
+    from stocklake.sources.html_tables import member_rows
+    row = "<tr><td>{}</td><td>x</td></tr>"
+    html = '<table id="constituents">' + row.format("AAA") + "<![foo[ x ]]>" + row.format("BBB") + "</table>"
+    found, rows = member_rows(html)
+    assert found and [cells[0] for cells, _ in rows] == ["AAA", "BBB"]

@@ -49,8 +49,7 @@ def test_hourly_load_is_all_or_nothing(spark, tmp_path):
     assert load_hourly(good, master, target).rows_stored == 1
     bad = spark.createDataFrame([landed("AAA", "1h", "2024-03-04 10:30:00-05:00"),
                                  landed("AAA", "1h", "2024-03-04 25:30:00-05:00")], schemas.BAR_FEED)
-    with pytest.raises(Exception):
-        load_hourly(bad, master, target)
+    assert load_hourly(bad, master, target).failed_runs == (DAY,)
     after = tables.read_stored(spark, target, schemas.BARS).collect()
     assert len(after) == 1 and after[0].volume is None
 
@@ -62,5 +61,10 @@ def test_csv_staging_round_trip(spark, tmp_path):
     df = spark.createDataFrame(rows, schemas.BARS)
     back = stage_csv(df, str(tmp_path / "staged"))
     assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, df.collect()), key=repr)
+    # made-up tickers: padded, blank and multi-line text, and text that looks like an escape
+    odd = ["AAA ", " AAA", "", " ", "A\nB", "A\r\nB", "%", "%0A", 'A"B', "\\n", None]
+    texts = spark.createDataFrame([(t, *rows[0][1:]) for t in odd], schemas.BARS)
+    back = stage_csv(texts, str(tmp_path / "staged"))
+    assert sorted((r.ticker for r in back.collect()), key=repr) == sorted(odd, key=repr)
     again = stage_csv(df.limit(1), str(tmp_path / "staged"))
     assert again.count() == 1

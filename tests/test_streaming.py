@@ -100,3 +100,27 @@ def test_candle_stream_restart_from_checkpoint(spark, base, tmp_path):
     got = stream_bars.stream_daily_candles(spark, base, landing=landing, run=str(run), max_files_per_trigger=1)
     closed = stream_bars.closed_rows(read_table(spark, base, "bar_feed"), master)
     assert as_set(got) == as_set(daily_candles(closed).select(*schemas.DAILY_BARS.names))
+
+
+@pytest.mark.parametrize("stream, batch", [
+    (stream_bars.stream_intraday_bars, bars.intraday_bar_load),
+    (stream_funds.stream_fundamentals, fundamentals.fundamentals_snapshot_load),
+    (stream_funds.stream_symbol_lookup, None), (stream_index.stream_index_upsert, index.index_upsert),
+    (stream_bars.stream_daily_candles, None)])
+def test_streams_read_tables_of_one_file_and_of_many(spark, base, tmp_path, stream, batch):
+    for name in ("bar_feed", "ticker_master", "fundamental_feed", "fundamentals_history", "index_feed", "index_history", "lookup_requests"):
+        read_table(spark, base, name).repartition(3).write.parquet(str(tmp_path / f"{name}.parquet"))
+    many = as_set(stream(spark, str(tmp_path)))
+    assert many and many == as_set(stream(spark, base))
+    if batch:
+        assert many == as_set(batch(spark, base).select(*stream(spark, base).columns))
+
+
+def test_a_new_batch_under_an_old_id_is_not_a_replay(spark, base, tmp_path):
+    rows = stream_bars.closed_rows(read_table(spark, base, "bar_feed"), read_table(spark, base, "ticker_master"))
+    first, second = [r["date"] for r in rows.select("date").distinct().orderBy("date").limit(2).collect()]
+    closer = stream_bars.CandleCloser(str(tmp_path / "state"), str(tmp_path / "candles"))
+    for date in (first, second, second):
+        closer(rows.where(F.col("date") == date), 0)
+    stored = tables.read_stored(spark, closer.candles_path, schemas.DAILY_BARS)
+    assert as_set(stored) == as_set(daily_candles(rows.where(F.col("date").isin(first, second))).select(*schemas.DAILY_BARS.names))
