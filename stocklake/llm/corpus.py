@@ -33,6 +33,16 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def load_tokenizer(tokenizer_json: str):
+    """A tokenizer of the tokenizers library that takes whole texts and uses one thread, as Spark runs a task per core."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    from tokenizers import Tokenizer
+    tokenizer = Tokenizer.from_str(tokenizer_json)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer
+
+
 def ship_package(spark: SparkSession) -> None:
     """Let Spark hand this package to every Python worker of the application.
 

@@ -43,10 +43,7 @@ class CountingTransducer:
     where the tokenizer itself deals with it."""
 
     def __init__(self, tokenizer_json: str):
-        from tokenizers import Tokenizer
-        self._tokenizer = Tokenizer.from_str(tokenizer_json)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
+        self._tokenizer = corpus.load_tokenizer(tokenizer_json)
         self._emitted: dict[str, int] = {"": 0}
 
     def compile(self, pieces: Iterable[str]) -> dict[str, int]:

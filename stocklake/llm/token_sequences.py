@@ -1,11 +1,11 @@
 """Documents as token ids in Arrow files of equal-length sequences.
 
-Each part of the corpus is an Arrow IPC file: record batches whose ``tokens`` and
-``mask`` columns are fixed-size lists, so sequence *k* of a memory-mapped file is
+Each part of the corpus is an Arrow IPC file: record batches whose ``tokens``,
+``mask`` and ``ends`` columns are fixed-size lists, so sequence *k* of a memory-mapped file is
 one slice, read without copying or decoding.  Documents follow each other without
-gaps; only the last sequence of a part is padded.  The mask says what each token
-is: 0 padding, 1 text, 2 the end of a document.  A second small file lists the
-part's document ids in the same order.
+gaps; only the last sequence of a part is padded.  ``mask`` is false for padding, and
+``ends`` marks the last token of each document; both take one bit per token.  A second
+small file lists the part's document ids in the same order.
 """
 
 from __future__ import annotations
@@ -25,7 +25,6 @@ from pyspark.sql import functions as F
 from stocklake.llm import corpus
 from stocklake.session import work_path
 
-PADDING, TEXT, END = 0, 1, 2
 PARTS = "part int, tokens_file string, ids_file string, n_documents long, n_tokens long, n_sequences long"
 DOCUMENTS = "doc_id long, start long, n_tokens long, ids_crc32 long"
 #: Unicode white space, as a class of a regular expression.
@@ -33,36 +32,30 @@ SPACE = r"\t-\r \x85\xa0  -     　"
 #: Tokens never continue from text into the white space after it, so a text can be cut there.
 PIECES = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 #: Sequences of a record batch; pieces kept per Python worker, and the longest that is kept.
-BATCH_SEQUENCES, MAX_PIECES, LONGEST_KEPT = 256, 600_000, 48
+BATCH_SEQUENCES, MAX_PIECES, LONGEST_KEPT = 256, 1_200_000, 48
 
 
 class PieceEncoder:
     """Encodes texts piece by piece and keeps the ids of pieces it has met."""
 
     def __init__(self, tokenizer_json: str):
-        from tokenizers import Tokenizer
-        self._tokenizer = Tokenizer.from_str(tokenizer_json)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
+        self._tokenizer = corpus.load_tokenizer(tokenizer_json)
         self.dtype = np.dtype("<u2" if self._tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self._ids: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian integers."""
         pieces = [PIECES.findall(t) for t in texts]
-        new = list(set().union(*pieces).difference(self._ids)) if pieces else []
+        used, known = set().union(*pieces), self._ids
+        new = list(used.difference(known))
         encoded = self._tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        fresh = {p: np.array(e.ids, self.dtype).tobytes() for p, e in zip(new, encoded)}
-        known = self._ids | fresh if len(new) > len(self._ids) else self._ids
-        if known is self._ids:
-            known.update(fresh)
+        known.update((p, np.array(e.ids, self.dtype).tobytes()) for p, e in zip(new, encoded))
         out = [b"".join(map(known.__getitem__, p)) for p in pieces]
-        if len(known) > MAX_PIECES:
-            known = {}
-        self._ids = known
         for p in new:
             if len(p) > LONGEST_KEPT:
-                known.pop(p, None)
+                del known[p]
+        if len(known) > MAX_PIECES:  # those in use are likely to come again
+            self._ids = {p: known[p] for p in used if p in known}
         return out
 
 
@@ -78,7 +71,8 @@ def file_system(uri: str):
 
 
 def sequence_schema(length: int, dtype: np.dtype) -> pa.Schema:
-    return pa.schema([("tokens", pa.list_(pa.from_numpy_dtype(dtype), length)), ("mask", pa.list_(pa.uint8(), length))])
+    return pa.schema([("tokens", pa.list_(pa.from_numpy_dtype(dtype), length)),
+                      ("mask", pa.list_(pa.bool_(), length)), ("ends", pa.list_(pa.bool_(), length))])
 
 
 class SequenceWriter:
@@ -87,38 +81,38 @@ class SequenceWriter:
     def __init__(self, sink, length: int, dtype: np.dtype):
         self.length, self.dtype, self.schema = length, dtype, sequence_schema(length, dtype)
         self._file = pa.ipc.new_file(sink, self.schema)
-        self._tokens, self._mask, self._held = [], [], 0
+        self._tokens, self._ends, self._held = [], [], 0
         self.n_tokens = self.n_sequences = 0
 
     def add(self, ids: bytes, end_id: int) -> None:
         tokens = np.frombuffer(ids + np.array([end_id], self.dtype).tobytes(), self.dtype)
-        mask = np.full(len(tokens), TEXT, np.uint8)
-        mask[-1] = END
+        ends = np.zeros(len(tokens), bool)
+        ends[-1] = True
         self._tokens.append(tokens)
-        self._mask.append(mask)
+        self._ends.append(ends)
         self._held += len(tokens)
         self.n_tokens += len(tokens)
         if self._held >= BATCH_SEQUENCES * self.length:
             self._flush(self._held // self.length)
 
-    def _flush(self, sequences: int) -> None:
-        tokens, mask = np.concatenate(self._tokens), np.concatenate(self._mask)
+    def _flush(self, sequences: int, padding: int = 0) -> None:
+        tokens, ends = np.concatenate(self._tokens), np.concatenate(self._ends)
+        mask = np.arange(len(tokens)) < len(tokens) - padding
         for first in range(0, sequences, BATCH_SEQUENCES):
             span = slice(first * self.length, min(first + BATCH_SEQUENCES, sequences) * self.length)
             self._file.write_batch(pa.record_batch(
-                [pa.FixedSizeListArray.from_arrays(pa.array(x[span]), self.length) for x in (tokens, mask)],
+                [pa.FixedSizeListArray.from_arrays(pa.array(x[span]), self.length) for x in (tokens, mask, ends)],
                 schema=self.schema))
         rest = sequences * self.length
-        self._tokens, self._mask, self._held = [tokens[rest:]], [mask[rest:]], len(tokens) - rest
+        self._tokens, self._ends, self._held = [tokens[rest:]], [ends[rest:]], len(tokens) - rest
         self.n_sequences += sequences
 
     def close(self) -> None:
         if self._held:
             gap = -self._held % self.length
             self._tokens.append(np.zeros(gap, self.dtype))
-            self._mask.append(np.full(gap, PADDING, np.uint8))
-            self._held += gap
-            self._flush(self._held // self.length)
+            self._ends.append(np.zeros(gap, bool))
+            self._flush((self._held + gap) // self.length, gap)
         self._file.close()
 
 
@@ -185,9 +179,9 @@ def read_sequences(parts: DataFrame, folder: str) -> DataFrame:
                 with files.open_input_file(f"{at}/{tokens_file}") as source, pa.ipc.open_file(source) as sequences:
                     for i in range(sequences.num_record_batches):
                         batch = sequences.get_batch(i)
-                        tokens, mask = (batch[c].flatten().to_numpy() for c in ("tokens", "mask"))
+                        tokens, mask, ends = (batch[c].flatten().to_numpy(zero_copy_only=False) for c in ("tokens", "mask", "ends"))
                         wide, begin = memoryview(tokens.astype("<u4")).cast("B"), 0
-                        for end in (np.flatnonzero(mask == END) + 1).tolist():
+                        for end in (np.flatnonzero(ends) + 1).tolist():
                             sums.append(zlib.crc32(wide[4 * begin:4 * end], crc))
                             sizes.append(size + end - begin)
                             begin, size, crc = end, 0, 0
