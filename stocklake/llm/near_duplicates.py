@@ -8,7 +8,10 @@ common sketch are candidates; aligning their runs within a band of positions con
 those whose similarity (aligned runs, divided by the runs of both) reaches a threshold.
 
 Large groups stay cheap: exact copies are represented by one of them, and the documents
-of a sketch are compared with a few leaders among them rather than with each other.
+of a sketch are first compared with a few leaders among them.  That joins most copies.
+Where a sketch still holds documents of several classes, all links between the classes
+are found from the runs that they share: similar documents have one in common among
+their rarest.
 """
 
 from __future__ import annotations
@@ -124,6 +127,44 @@ def confirmed(pairs: DataFrame, documents: DataFrame, least: float) -> DataFrame
     return corpus.map_rows(both.select("a", "b", "text_a", "text_b"), rows, "a long, b long")
 
 
+def unsettled(shared: DataFrame, roots: DataFrame) -> DataFrame:
+    """``doc`` and ``root`` of the documents that share a sketch with a document of another class."""
+    members = (shared.join(roots, F.col("doc") == F.col("node"), "left")
+               .select("sketch", "doc", F.coalesce("root", "doc").alias("root")))
+    mixed = members.groupBy("sketch").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
+    return members.join(mixed, "sketch", "left_semi").select("doc", "root").distinct()
+
+
+def pairs_between_classes(members: DataFrame, documents: DataFrame, least: float) -> DataFrame:
+    """Pairs ``a``, ``b`` of ``members`` (``doc``, ``root``) with different roots, among them all that are similar enough.
+
+    The runs of every document are put into one common order, rarest first.  If the first
+    run that two documents share stands too late in either, the runs from there on are too
+    few for the similarity; so only the front of each document is searched.
+    """
+    texts = documents.select(F.col("doc_id").cast("long").alias("doc"), corpus.text_or_empty().alias("text"))
+
+    def rows(batches: Iterator[list]) -> Iterator[dict]:
+        for docs, roots, some in batches:
+            yield {"doc": docs, "root": roots, "runs": [labelled_runs(t).view(np.int64) for t in some]}
+
+    runs = corpus.store(corpus.map_rows(members.join(texts, "doc").select("doc", "root", "text"), rows,
+                                        "doc long, root long, runs array<long>"), "runs")
+    each = runs.select("doc", "root", F.size("runs").alias("size"), F.explode("runs").alias("run"))
+    # runs of a single class come first in the order and link nothing, so only their number matters
+    common = (each.groupBy("run").agg(F.count("*").alias("n"), F.min("root").alias("low"), F.max("root").alias("high"))
+              .where("low < high").select("run", "n", "low"))
+    ordered = (each.join(common, "run").groupBy("doc", "root", "size")
+               .agg(F.sort_array(F.collect_list(F.struct("n", "run", "low"))).alias("common")))
+    front = (ordered.select("doc", "root", "size", F.size("common").alias("m"), F.posexplode("common").alias("at", "it"))
+             .select("doc", "root", "size", (F.col("m") - F.col("at")).alias("rest"), "it.run", "it.low")
+             .where(F.col("rest") >= least * F.col("size") - 1e-9))
+    x, y = front.where("root > low").alias("x"), front.drop("low").alias("y")
+    enough = F.least("x.rest", "y.rest") >= least / (1 + least) * (F.col("x.size") + F.col("y.size")) - 1e-9
+    return (x.join(y, "run").where(F.col("x.root") > F.col("y.root")).where(enough)
+            .select(F.greatest("x.doc", "y.doc").alias("a"), F.least("x.doc", "y.doc").alias("b")).distinct())
+
+
 def group_duplicates(documents: DataFrame, least: float = 0.8) -> DataFrame:
     """``doc_id`` and ``class_id`` of every document: the smallest doc_id among its exact and near copies.
 
@@ -140,7 +181,9 @@ def group_duplicates(documents: DataFrame, least: float = 0.8) -> DataFrame:
                .where("n > 1").select("sketch", F.explode(F.array_distinct(F.array("first", "last", "any"))).alias("leader")))
     pairs = (shared.join(leaders, "sketch").where("doc != leader")
              .select(F.greatest("doc", "leader").alias("a"), F.least("doc", "leader").alias("b")).distinct())
-    roots = connected(confirmed(pairs, documents, least))
+    links = corpus.store(confirmed(pairs, documents, least), "links")
+    more = confirmed(pairs_between_classes(unsettled(shared, connected(links)), documents, least), documents, least)
+    roots = connected(links.unionAll(more))
     classes = (distinct.select("content", "doc").join(roots, F.col("doc") == F.col("node"), "left")
                .select("content", F.coalesce("root", "doc").alias("class_id")))
     return stored.select("doc_id", "content").join(classes, "content").select("doc_id", "class_id")

@@ -1,7 +1,8 @@
 import random
+from itertools import combinations
 
 from stocklake.llm.components import connected
-from stocklake.llm.near_duplicates import group_duplicates, labelled_runs, similarity
+from stocklake.llm.near_duplicates import group_duplicates, labelled_runs, pairs_between_classes, similarity
 
 
 def prose(seed, n=200):
@@ -25,6 +26,38 @@ def test_exact_and_edited_copies_share_a_class(texts):
     assert got == want
 
 
+def edited_texts():
+    """Copies of two texts with one to eight edits, some of them cut short, and odd rows."""
+    rng, rows = random.Random(3), []
+    for i in range(120):
+        copy = prose(i % 2)
+        for _ in range(rng.randint(1, 8)):
+            copy[rng.randrange(200)] = f"edit{rng.randrange(30)}"
+        rows.append((i, " ".join(copy[:rng.choice([200, 200, 180, 165])])))
+    return rows + [(120, None), (121, "a b c"), (122, "a b c"), (123, "a " * 50), (124, "a " * 55)]
+
+
+def test_search_between_classes_finds_every_similar_pair(spark, texts):
+    rows = edited_texts()
+    runs = {i: labelled_runs(t or "") for i, t in rows}
+    similar = {(b, a) for a, b in combinations(runs, 2) if len(runs[a]) and similarity(runs[a], runs[b], 0.8)}
+    members = spark.createDataFrame([(i, i) for i in runs], "doc long, root long")
+    found = {tuple(r) for r in pairs_between_classes(members, texts(rows), 0.8).collect()}
+    assert len(similar) > 100 and similar <= found
+    assert len(found) < 0.8 * len(list(combinations(runs, 2)))
+
+    one_class = members.selectExpr("doc", "0L AS root")
+    assert pairs_between_classes(one_class, texts(rows), 0.8).count() == 0
+
+
+def test_classes_equal_those_of_all_pairs(spark, texts):
+    rows = edited_texts()
+    runs = {i: labelled_runs(t or "") for i, t in rows}
+    links = [(a, b) for a, b in combinations(runs, 2) if len(runs[a]) and similarity(runs[a], runs[b], 0.8)]
+    want = {i: i for i in runs} | {r.node: r.root for r in connected(spark.createDataFrame(links, "a long, b long")).collect()}
+    assert {r.doc_id: r.class_id for r in group_duplicates(texts(rows)).collect()} == want
+
+
 def test_similarity_keeps_order_and_counts_repeats():
     words = prose(5)
     runs = lambda w: labelled_runs(" ".join(w))
