@@ -135,22 +135,40 @@ def unsettled(shared: DataFrame, roots: DataFrame) -> DataFrame:
     return members.join(mixed, "sketch", "left_semi").select("doc", "root").distinct()
 
 
-def pairs_between_classes(members: DataFrame, documents: DataFrame, least: float) -> DataFrame:
-    """Pairs ``a``, ``b`` of ``members`` (``doc``, ``root``) with different roots, among them all that are similar enough.
-
-    The runs of every document are put into one common order, rarest first.  If the first
-    run that two documents share stands too late in either, the runs from there on are too
-    few for the similarity; so only the front of each document is searched.
-    """
+def member_runs(members: DataFrame, documents: DataFrame) -> DataFrame:
+    """The ``members`` (``doc``, ``root``) with the labelled ``runs`` of their texts."""
     texts = documents.select(F.col("doc_id").cast("long").alias("doc"), corpus.text_or_empty().alias("text"))
 
     def rows(batches: Iterator[list]) -> Iterator[dict]:
         for docs, roots, some in batches:
             yield {"doc": docs, "root": roots, "runs": [labelled_runs(t).view(np.int64) for t in some]}
 
-    runs = corpus.store(corpus.map_rows(members.join(texts, "doc").select("doc", "root", "text"), rows,
+    return corpus.store(corpus.map_rows(members.join(texts, "doc").select("doc", "root", "text"), rows,
                                         "doc long, root long, runs array<long>"), "runs")
-    each = runs.select("doc", "root", F.size("runs").alias("size"), F.explode("runs").alias("run"))
+
+
+def confirmed_by_runs(pairs: DataFrame, members: DataFrame, least: float) -> DataFrame:
+    """Like ``confirmed``, for pairs of ``members`` whose runs are stored already."""
+    both = (pairs.join(members.select(F.col("doc").alias("a"), F.col("runs").alias("runs_a")), "a")
+            .join(members.select(F.col("doc").alias("b"), F.col("runs").alias("runs_b")), "b"))
+
+    def rows(batches: Iterator[list]) -> Iterator[dict]:
+        for left, right, left_runs, right_runs in batches:
+            links = [(a, b) for a, b, x, y in zip(left, right, left_runs, right_runs)
+                     if similarity(np.array(x, np.int64), np.array(y, np.int64), least)]
+            yield {"a": [a for a, _ in links], "b": [b for _, b in links]}
+
+    return corpus.map_rows(both.select("a", "b", "runs_a", "runs_b"), rows, "a long, b long")
+
+
+def pairs_between_classes(members: DataFrame, least: float) -> DataFrame:
+    """Pairs ``a``, ``b`` of ``members`` (``doc``, ``root``, ``runs``) with different roots, among them all that are similar enough.
+
+    The runs of every document are put into one common order, rarest first.  If the first
+    run that two documents share stands too late in either, the runs from there on are too
+    few for the similarity; so only the front of each document is searched.
+    """
+    each = members.select("doc", "root", F.size("runs").alias("size"), F.explode("runs").alias("run"))
     # runs of a single class come first in the order and link nothing, so only their number matters
     common = (each.groupBy("run").agg(F.count("*").alias("n"), F.min("root").alias("low"), F.max("root").alias("high"))
               .where("low < high").select("run", "n", "low"))
@@ -182,7 +200,8 @@ def group_duplicates(documents: DataFrame, least: float = 0.8) -> DataFrame:
     pairs = (shared.join(leaders, "sketch").where("doc != leader")
              .select(F.greatest("doc", "leader").alias("a"), F.least("doc", "leader").alias("b")).distinct())
     links = corpus.store(confirmed(pairs, documents, least), "links")
-    more = confirmed(pairs_between_classes(unsettled(shared, connected(links)), documents, least), documents, least)
+    members = member_runs(corpus.store(unsettled(shared, connected(links)), "unsettled"), documents)
+    more = confirmed_by_runs(pairs_between_classes(members, least), members, least)
     roots = connected(links.unionAll(more))
     classes = (distinct.select("content", "doc").join(roots, F.col("doc") == F.col("node"), "left")
                .select("content", F.coalesce("root", "doc").alias("class_id")))

@@ -2,7 +2,7 @@ import random
 from itertools import combinations
 
 from stocklake.llm.components import connected
-from stocklake.llm.near_duplicates import group_duplicates, labelled_runs, pairs_between_classes, similarity
+from stocklake.llm.near_duplicates import group_duplicates, labelled_runs, member_runs, pairs_between_classes, similarity
 
 
 def prose(seed, n=200):
@@ -42,12 +42,12 @@ def test_search_between_classes_finds_every_similar_pair(spark, texts):
     runs = {i: labelled_runs(t or "") for i, t in rows}
     similar = {(b, a) for a, b in combinations(runs, 2) if len(runs[a]) and similarity(runs[a], runs[b], 0.8)}
     members = spark.createDataFrame([(i, i) for i in runs], "doc long, root long")
-    found = {tuple(r) for r in pairs_between_classes(members, texts(rows), 0.8).collect()}
+    found = {tuple(r) for r in pairs_between_classes(member_runs(members, texts(rows)), 0.8).collect()}
     assert len(similar) > 100 and similar <= found
     assert len(found) < 0.8 * len(list(combinations(runs, 2)))
 
     one_class = members.selectExpr("doc", "0L AS root")
-    assert pairs_between_classes(one_class, texts(rows), 0.8).count() == 0
+    assert pairs_between_classes(member_runs(one_class, texts(rows)), 0.8).count() == 0
 
 
 def test_classes_equal_those_of_all_pairs(spark, texts):
