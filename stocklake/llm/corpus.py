@@ -59,10 +59,19 @@ def _ship_package(application: str) -> None:
     SparkSession.active().sparkContext.addPyFile(archive)
 
 
+def _values(column: pa.Array) -> list:
+    """Python values; arrays of numbers become NumPy views, which take no memory of their own."""
+    if not pa.types.is_list(column.type):
+        return column.to_pylist()
+    numbers, ends = column.values.to_numpy(zero_copy_only=False), column.offsets.to_pylist()
+    return [numbers[a:b] for a, b in zip(ends, ends[1:])]
+
+
 def map_rows(df: DataFrame, rows: Callable[[Iterator[list]], Iterator[dict]], schema: StructType | str) -> DataFrame:
     """``mapInArrow`` for functions on plain Python columns.
 
-    ``rows`` gets, batch by batch, one list for each column of ``df`` and yields
+    ``rows`` gets, batch by batch, one list for each column of ``df`` (with NumPy arrays
+    for arrays of numbers, which must not be null) and yields
     ``{column: list or Arrow array}`` in the order of ``schema``.
     """
     empty = df.sparkSession.createDataFrame([], schema)
@@ -72,7 +81,7 @@ def map_rows(df: DataFrame, rows: Callable[[Iterator[list]], Iterator[dict]], sc
     target = to_arrow_schema(empty.schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        columns = ([c.to_pylist() for c in b.columns] for b in batches if b.num_rows)
+        columns = ([_values(c) for c in b.columns] for b in batches if b.num_rows)
         for out in rows(columns):
             yield pa.RecordBatch.from_arrays(
                 [out[n] if isinstance(out[n], pa.Array) else pa.array(out[n], f.type) for n, f in zip(names, target)],

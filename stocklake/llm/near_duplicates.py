@@ -155,7 +155,7 @@ def confirmed_by_runs(pairs: DataFrame, members: DataFrame, least: float) -> Dat
     def rows(batches: Iterator[list]) -> Iterator[dict]:
         for left, right, left_runs, right_runs in batches:
             links = [(a, b) for a, b, x, y in zip(left, right, left_runs, right_runs)
-                     if similarity(np.array(x, np.int64), np.array(y, np.int64), least)]
+                     if similarity(x, y, least)]
             yield {"a": [a for a, _ in links], "b": [b for _, b in links]}
 
     return corpus.map_rows(both.select("a", "b", "runs_a", "runs_b"), rows, "a long, b long")
