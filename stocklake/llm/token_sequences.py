@@ -31,8 +31,8 @@ DOCUMENTS = "doc_id long, start long, n_tokens long, ids_crc32 long"
 SPACE = r"\t-\r \x85\xa0  -     　"
 #: Tokens never continue from text into the white space after it, so a text can be cut there.
 PIECES = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
-#: Sequences of a record batch; pieces kept per Python worker, and the longest that is kept.
-BATCH_SEQUENCES, MAX_PIECES, LONGEST_KEPT = 256, 1_200_000, 48
+#: Texts encoded at once; sequences of a record batch; pieces kept per Python worker, and the longest that is kept.
+BATCH_TEXTS, BATCH_SEQUENCES, MAX_PIECES, LONGEST_KEPT = 64, 256, 1_200_000, 48
 
 
 class PieceEncoder:
@@ -146,8 +146,8 @@ def write_sequences(documents: DataFrame, tokenizer_path: str, folder: str, orde
             sequences = SequenceWriter(sink, length, encode.dtype)
             while first is not None:
                 ids, texts = first
-                for some in range(0, len(ids), 500):
-                    for tokens in encode.encode(texts[some:some + 500]):
+                for some in range(0, len(ids), BATCH_TEXTS):
+                    for tokens in encode.encode(texts[some:some + BATCH_TEXTS]):
                         sequences.add(tokens, end_id)
                 id_file.write_batch(pa.record_batch([pa.array(ids, pa.int64())], schema=id_schema))
                 n_documents += len(ids)
