@@ -1,9 +1,13 @@
 """Benchmark passages in training documents, also edited ones.
 
-Short word sequences of each test item that are rare in the corpus serve as seeds.
-Where a document contains a seed, the words around it are aligned with the item
-(Smith-Waterman), and the alignment's score tells a copy, exact or edited, from
-chance.
+Pairs of neighbouring words of each test item that are rare in the corpus serve as
+seeds.  Where a document contains a seed, and enough other pairs of the item near it,
+the words there are aligned with the item (Smith-Waterman), and the alignment's score
+tells a copy, exact or edited, from chance.
+
+Every edit costs a copy score and breaks at most a few pairs, so a copy that scores
+enough still has a known number of them (``least_pairs``).  Only so many of the most
+frequent pairs are left out as seeds that each such copy keeps one.
 
 Seeds and items travel to the tasks in blocks of bounded size, so a benchmark of any
 size works; the documents themselves are never shuffled.
@@ -11,6 +15,7 @@ size works; the documents themselves are never shuffled.
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterator
 from functools import reduce
@@ -22,8 +27,8 @@ from pyspark.sql import functions as F
 from stocklake.llm import corpus
 
 WORD = re.compile(r"\w+")
-#: Words of a seed; the share of an item's word sequences that serve as seeds, the rarest first, and their least number.
-SEED_WORDS, SEED_SHARE, MIN_SEEDS = 3, 0.5, 12
+#: Words of a seed, and of the shortest items that are looked for.
+SEED_WORDS, MIN_WORDS = 2, 3
 #: Alignment scores of equal words, of other pairs and of gaps.
 MATCH, MISMATCH, GAP = 1.0, -0.5, -0.5
 #: Characters of benchmark text that travel to the tasks at once.
@@ -34,6 +39,16 @@ def words(text: str) -> list[str]:
     return WORD.findall(text.lower())
 
 
+def least_pairs(size: int, min_score: float) -> int:
+    """Pairs of neighbouring words that every copy of an item of ``size`` words keeps if it scores ``min_score``.
+
+    With m equal words and k edits the score is m - k / 2, and at least m - k - 1 pairs
+    stay whole.  As m is at most ``size``, that is 2 * min_score * size - size - 1 or more.
+    Items of up to five words can score 0.6 without a whole pair; such copies are not found.
+    """
+    return max(1, math.ceil((2 * min_score - 1) * size - 1 - 1e-9))
+
+
 class Items:
     """Test items as word numbers, and where each of their word sequences occurs."""
 
@@ -42,7 +57,8 @@ class Items:
         split = [words(t) for _, t in rows]
         self.vocabulary = {w: n for n, w in enumerate(sorted(set().union(*split)), 1)} if split else {}
         self.words = [np.array([self.vocabulary[w] for w in ws], np.int64) for ws in split]
-        seeds = [self.sequences(w) for w in self.words]
+        seeds = [self.sequences(w if len(w) >= MIN_WORDS else w[:0]) for w in self.words]
+        self.pairs = [s.tolist() for s in seeds]
         item = np.repeat(np.arange(len(seeds)), [len(s) for s in seeds])
         offset = np.concatenate([np.arange(len(s)) for s in seeds]) if seeds else np.zeros(0, np.int64)
         self._place(np.concatenate(seeds) if seeds else np.zeros(0, np.int64), item, offset)
@@ -71,14 +87,15 @@ class Items:
         at = np.searchsorted(self.seeds, codes).clip(max=len(self.seeds) - 1)
         return np.flatnonzero(self.seeds[at] == codes)
 
-    def keep_rare(self, counts: dict[int, int]) -> None:
-        """Keep the seeds of each item that fewest documents contain."""
-        seen = np.array([counts.get(s, 0) for s in self.seeds.tolist()])
+    def keep_rare(self, counts: dict[int, int], min_score: float) -> None:
+        """Keep the seeds of each item that fewest documents contain, so many that no copy scoring ``min_score`` is without one."""
+        seen = np.array([counts.get(s, 0) for s in self.seeds.tolist()], np.int64)
         order = np.lexsort((self.offset, seen, self.item))
+        order = order[seen[order] > 0]  # what no document contains finds nothing
         item = self.item[order]
         rank = np.arange(len(item)) - np.searchsorted(item, item)
-        size = np.bincount(self.item, minlength=len(self.ids))[item]
-        kept = np.sort(order[rank < np.maximum(MIN_SEEDS, SEED_SHARE * size)])
+        spare = np.array([least_pairs(len(w), min_score) - 1 for w in self.words], np.int64)
+        kept = np.sort(order[rank < np.bincount(item, minlength=len(self.ids))[item] - spare[item]])
         self._place(self.seeds[kept], self.item[kept], self.offset[kept])
 
 
@@ -107,8 +124,12 @@ def overlaps(items: Items, text: str, min_score: float) -> dict[int, float]:
     found: dict[int, float] = {}
     for item, where in windows:
         size = len(items.words[item])
-        first = max(0, where * size - size)
-        score = alignment(items.words[item], numbers[first:(where + 2) * size + size // 2])
+        added = size + int(2 * (1 - min_score) * size)  # words that a copy may have, with insertions
+        first, last = max(0, where * size - added), where * size + size // 2 + added + 1
+        near = set(codes[first:last].tolist())
+        if sum(map(near.__contains__, items.pairs[item])) < least_pairs(size, min_score):
+            continue
+        score = alignment(items.words[item], numbers[first:last])
         if score >= min_score:
             found[item] = max(score, found.get(item, 0.0))
     return found
@@ -118,7 +139,7 @@ def find_overlaps(documents: DataFrame, benchmark: DataFrame, min_score: float =
     """``doc_id``, ``item_id`` and ``score`` for every document that contains a copy of a test item.
 
     ``score`` is 1 for a full exact copy (case and punctuation don't count).  Null and
-    empty texts contain nothing; items of fewer than SEED_WORDS words are not looked for;
+    empty texts contain nothing; items of fewer than MIN_WORDS words are not looked for;
     repeated documents or items give repeated rows; other columns are ignored; empty
     tables give an empty result.
     """
@@ -142,7 +163,7 @@ def find_overlaps(documents: DataFrame, benchmark: DataFrame, min_score: float =
             yield {"seed": every.value.seeds[some], "n": total[some]}
 
         counts = corpus.map_rows(slim, count, "seed long, n long").groupBy("seed").agg(F.sum("n"))
-        items.keep_rare(dict(map(tuple, counts.collect())))  # a number for each seed of the block at most
+        items.keep_rare(dict(map(tuple, counts.collect())), min_score)  # a number for each seed of the block at most
         rare = spark.sparkContext.broadcast(items)
 
         def align(batches: Iterator[list]) -> Iterator[dict]:

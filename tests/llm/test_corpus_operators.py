@@ -72,6 +72,19 @@ def test_copies_of_test_items_are_found(spark, texts):
     assert benchmark_overlap.find_overlaps(docs, tests.limit(0)).count() == 0
 
 
+def test_edited_copies_are_found_without_the_original(spark, texts):
+    """The corpus holds only edited copies; all words are made up for the test."""
+    filler = " ".join(f"other{i}" for i in range(100))
+    sizes = (30, 40, 55)
+    items = {n: [f"item{n}word{i}" for i in range(n)] for n in sizes}
+    swapped = {n: " ".join("new" if i % 5 == 4 else w for i, w in enumerate(ws)) for n, ws in items.items()}
+    widened = {n: " ".join(w + " new" * (i % 2) for i, w in enumerate(ws)) for n, ws in items.items()}
+    docs = texts([(n, f"{filler} {swapped[n]} {filler}") for n in sizes] + [(100 + n, f"{filler} {widened[n]}") for n in sizes])
+    tests = spark.createDataFrame([(n, " ".join(ws)) for n, ws in items.items()], "item_id long, text string")
+    got = {(r.doc_id, r.item_id): r.score for r in benchmark_overlap.find_overlaps(docs, tests).collect()}
+    assert set(got) == {(n, n) for n in sizes} | {(100 + n, n) for n in sizes} and min(got.values()) > 0.7
+
+
 def test_quality_on_held_out_labels(spark, data_root):
     folder = str(data_root / "sf0.01")
     scored = quality_classifier.document_quality(spark, folder)
