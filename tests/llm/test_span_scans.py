@@ -1,8 +1,11 @@
 """Personal data and secrets.  All names, numbers and credentials here are made up for the tests."""
 
 import base64
+import bz2
 import gzip
+import lzma
 import re
+import zlib
 from urllib.parse import quote
 
 from hypothesis import given, settings
@@ -43,6 +46,33 @@ def test_nested_encodings_are_unwrapped():
     assert [(s["kind"], s["start"], s["end"]) for s in scan(escaped)] == [("assign", 3, len(escaped))]
 
 
+def assigned(text):
+    return [(s["start"], s["end"]) for s in scan(text) if s["kind"] == "assign"]
+
+
+def test_decoded_layers_are_scanned_whatever_else_they_hold():
+    plain = [f"\ufeff{SECRET}".encode(), f"a\u00a0b {SECRET}".encode(), f"\U0001f469\u200d\U0001f4bb {SECRET}".encode(),
+             f"M\u00fcller {SECRET}".encode("latin-1"), SECRET.encode("utf-16"), f"BZ {SECRET}".encode()]
+    packed = [zlib.compress(SECRET.encode(), level) for level in range(10)]
+    twice = [gzip.compress(SECRET.encode("utf-16")), gzip.compress(zlib.compress(SECRET.encode())), bz2.compress(lzma.compress(SECRET.encode()))]
+    large = gzip.compress(b"." * (1 << 26) + SECRET.encode(), 1)
+    for data in [*plain, *packed, *twice, large]:
+        code = base64.b64encode(data).decode()
+        assert assigned(f"x {code} y") == [(2, 2 + len(code))]
+
+
+def test_wrapped_and_prefixed_base64():
+    noise = " ".join(str(i * i) for i in range(100))
+    for data in (gzip.compress(f"{noise} {SECRET}".encode()), f"{'n' * 50}{SECRET} {noise}".encode()):
+        code = base64.encodebytes(data).decode()
+        for text in (code, code.replace("\n", "\r\n"), code.replace("\n", "\n  "), code.replace("\n", "\\n")):
+            assert len(assigned(f"file:\n{text}")) == 1
+        for prefix in ("/", "/v1/", "get-", "data_", "k"):
+            assert assigned(f"see {prefix}{base64.b64encode(data).decode()}")
+    lines = base64.encodebytes(f"{'n' * 50}{SECRET} {noise}".encode()).decode()
+    assert assigned(lines) == [(0, 2 * 77 - 1)]  # the two lines that the secret is on
+
+
 def test_secret_rows(texts):
     got = found(find_secrets(texts([(1, f"é {SECRET}"), (2, None), (3, ""), (4, "AKIA" + "A1" * 7), (4, "token=short")])))
     assert got[1] == [("assign", 2, 25)] and got[2] == got[3] == []
