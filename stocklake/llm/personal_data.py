@@ -63,6 +63,32 @@ class Kind(NamedTuple):
     needs: str = ""
 
 
+#: Characters of a bank account number by country.
+ACCOUNT_COUNTRIES = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC",
+    32: "LC", 33: "RU",
+}
+
+
+def _account_pattern() -> str:
+    """Accounts as long as their country prescribes, so that a following word stays out; then any others of groups of four.
+
+    Those others don't run on into an account of known length.
+    """
+    def known(size: int, countries: str) -> str:
+        groups, rest = divmod(size - 4, 4)
+        last = rf"\x20?[A-Z0-9]{{{rest}}}" if rest else ""
+        return rf"(?:{countries.replace(' ', '|')})[0-9]{{2}}(?:\x20?[A-Z0-9]{{4}}){{{groups}}}{last}"
+
+    end = "(?![A-Za-z0-9])"
+    exact = f"(?:{'|'.join(known(*c) for c in ACCOUNT_COUNTRIES.items())}){end}"
+    other = rf"[A-Z]{{2}}[0-9]{{2}}(?:(?:\x20(?!{exact}))?[A-Z0-9]{{4}}){{2,7}}(?:\x20?[A-Z0-9]{{1,3}})?{end}"
+    return f"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?:{exact}|{other})"
+
+
 LOCAL, LABEL = "A-Za-z0-9._%+-", "A-Za-z0-9-"
 KINDS = (
     Kind("email", rf"(?:\G|(?<![{LOCAL}]))[{LOCAL}]++@[{LABEL}]++\.[{LABEL}][{LABEL}.]*?(?<=[{LABEL}])(?![{LABEL}])(?!\.[{LABEL}])",
@@ -70,7 +96,7 @@ KINDS = (
     Kind("ip", r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++", _address, "address|host|server|login", 0.7, needs="."),
     Kind("card", r"[0-9][0-9\x20-]*?(?<=[0-9])(?![0-9])(?![\x20-][0-9])", _card, "card|credit|visa|pay", 0.8),
     Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]", lambda v: F.length(digits(v)).between(8, 15), "phone|call|mobile|fax", 0.7, needs="+"),
-    Kind("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?(?![A-Za-z0-9])", _mod_97,
+    Kind("iban", _account_pattern(), _mod_97,
          "iban|account|bank|konto", 0.8, base=False),
     Kind("social", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])", lambda v: ~v.rlike("^(?:000|666|9)|-00-|-0000$"),
          "ssn|social|security|tax", 0.4, base=False, needs="-"),

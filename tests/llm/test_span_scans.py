@@ -28,6 +28,16 @@ def test_personal_data_kinds_and_places(texts):
                    7: [("email", 1, 6)], 8: [("iban", 13, 40)], 9: [], 10: [("social", 7, 18)], 11: []}
 
 
+def test_bank_accounts_before_other_words(texts):
+    accounts = ["BE68 5390 0754 7034", "AT61 1904 3002 3457 3201", "ES91 2100 0418 4502 0005 1332", "PL61 1090 1014 0000 0712 1981 2874",
+                "DE89 3704 0044 0532 0130 00", "NO93 8601 1117 947", "BE68539007547034"]
+    after = {"": [], " BIC": [], " EUR 50": [], " 12": [], " GKCC BE BB": [], f" {accounts[1]}": [accounts[1]]}
+    cases = [(f"{before}{a}{end}", [a, *more]) for a in accounts for before in ("", "RE12 ") for end, more in after.items()]
+    got = found(find_personal_data(texts([(i, text) for i, (text, _) in enumerate(cases)])))
+    for i, (text, expected) in enumerate(cases):
+        assert [text[start:end] for kind, start, end in got[i] if kind == "iban"] == expected
+
+
 def test_very_long_runs_and_many_matches(texts):
     got = found(find_personal_data(texts([(1, "1" * 100_000), (2, "a." * 50_000), (3, "a@b.c " * 3000)])))
     assert got[1] == got[2] == [] and got[3] == [("email", 6 * i, 6 * i + 5) for i in range(3000)]
