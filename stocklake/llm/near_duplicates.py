@@ -31,6 +31,8 @@ from stocklake.llm.components import connected
 RUN = 5
 #: Hash functions, and labelled runs per sketch.
 SKETCHES, RUNS_PER_SKETCH = 16, 4
+#: Texts with at most so many runs also get so many sketches of one run: a single edit changes much of a short text.
+FEW_RUNS, SHORT_SKETCHES = 40, 8
 _ODD = np.random.default_rng(20).integers(1, 2**63, SKETCHES + 2 * RUN + 2, np.uint64) | np.uint64(1)
 MULTIPLIERS, WORD_FACTORS, ORDER_FACTORS = _ODD[:SKETCHES], _ODD[SKETCHES:SKETCHES + RUN], _ODD[SKETCHES + RUN:]
 #: Numbers that are hashed at once for a long text.
@@ -68,15 +70,20 @@ def sketches(runs: np.ndarray) -> np.ndarray:
     """One number per hash function: its smallest labelled runs, in text order."""
     if not len(runs):
         return np.zeros(0, np.int64)
-    few, out = min(RUNS_PER_SKETCH, len(runs)), []
-    for some in np.array_split(MULTIPLIERS, min(SKETCHES, 1 + SKETCHES * len(runs) // CELLS)):
-        hashed = _mixed(runs[None, :] * some[:, None])
-        smallest = np.argpartition(hashed, few - 1, axis=1)[:, :few] if few < len(runs) else np.tile(np.arange(few), (len(some), 1))
-        chosen = runs[np.sort(smallest, axis=1)]
-        out.append(_mixed((chosen * ORDER_FACTORS[2:2 + few]).sum(axis=1, dtype=np.uint64) + some))
+    out = [_sketches(runs, some, min(RUNS_PER_SKETCH, len(runs)))
+           for some in np.array_split(MULTIPLIERS, min(SKETCHES, 1 + SKETCHES * len(runs) // CELLS))]
+    if len(runs) <= FEW_RUNS:
+        out = [np.unique(np.concatenate([*out, _sketches(runs, MULTIPLIERS[:SHORT_SKETCHES], 1)]))]
     return np.concatenate(out).view(np.int64)
 
 
+def _sketches(runs: np.ndarray, multipliers: np.ndarray, few: int) -> np.ndarray:
+    hashed = _mixed(runs[None, :] * multipliers[:, None])
+    smallest = np.argpartition(hashed, few - 1, axis=1)[:, :few] if few < len(runs) else np.tile(np.arange(few), (len(multipliers), 1))
+    chosen = runs[np.sort(smallest, axis=1)]
+    return _mixed((chosen * ORDER_FACTORS[2:2 + few]).sum(axis=1, dtype=np.uint64) + multipliers)
+
+
 def similarity(left: np.ndarray, right: np.ndarray, least: float) -> float:
     """Aligned runs divided by the runs of both texts; 0 if that is below ``least``.
 

@@ -2,7 +2,7 @@ import random
 from itertools import combinations
 
 from stocklake.llm.components import connected
-from stocklake.llm.near_duplicates import group_duplicates, labelled_runs, member_runs, pairs_between_classes, similarity
+from stocklake.llm.near_duplicates import group_duplicates, labelled_runs, member_runs, pairs_between_classes, similarity, sketches
 
 
 def prose(seed, n=200):
@@ -77,3 +77,9 @@ def test_components_of_chains_and_stars(spark):
     star = [(100, i) for i in range(101, 130)]
     got = {r.node: r.root for r in connected(spark.createDataFrame(chain + star + [(5, 5)], "a long, b long")).collect()}
     assert got == {i: 10 for i in range(11, 41)} | {i: 100 for i in range(101, 130)}
+
+
+def test_short_texts_with_an_added_word_share_a_sketch():
+    for i in range(3000):
+        text = " ".join(f"{i}word{k}" for k in range(8))
+        assert set(sketches(labelled_runs(text)).tolist()) & set(sketches(labelled_runs(f"{text} more")).tolist())
