@@ -84,6 +84,8 @@ def language_model(documents: DataFrame) -> np.ndarray:
     counts = np.zeros(CLASSES ** 3)
     counts[found["trigram"].to_numpy(int)] = found["times"]
     counts = counts.reshape(CLASSES, CLASSES, CLASSES)
+    # digits among letters are what is to be undone, so codes and disguises in the corpus must not make them likely
+    counts[DIGIT], counts[:, DIGIT], counts[:, :, DIGIT] = 0, 0, 0
     # rare contexts lean on the shorter one
     single = (counts.sum(axis=(0, 1)) + 1) / (counts.sum() + CLASSES)
     pairs = counts.sum(axis=0) + 5 * single
