@@ -15,7 +15,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stocklake.plans import bars, candles, constituents, fundamentals, index, macro, quality, roster, universe
+from stocklake.plans import (bars, candles, constituents, fundamentals, index, indicators, macro, portfolios, quality,
+                             research, risk, roster, suggestions, universe)
+from stocklake.streaming import alerts as stream_alerts
 from stocklake.streaming import bars as stream_bars
 from stocklake.streaming import fundamentals as stream_funds
 from stocklake.streaming import index as stream_index
@@ -67,6 +69,12 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "bar_volume_profile": candles.bar_volume_profile,
     "sector_daily_returns": candles.sector_daily_returns,
     "fundamentals_staleness": candles.fundamentals_staleness,
+    "point_in_time_panel": research.point_in_time_panel,
+    "stream_price_alerts": stream_alerts.stream_price_alerts,
+    "technical_indicators": indicators.technical_indicators,
+    "return_peers": risk.return_peers, "symbol_suggestions": suggestions.symbol_suggestions,
+    "momentum_backtest": portfolios.momentum_backtest, "cap_weighted_index": portfolios.cap_weighted_index,
+    "stock_betas": risk.stock_betas, "realized_volatility": risk.realized_volatility,
 }
 
 

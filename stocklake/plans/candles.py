@@ -44,13 +44,18 @@ def _daily(spark: SparkSession, base_dir: str) -> DataFrame:
     return candles.daily_candles(_stored_bars(spark, base_dir))
 
 
-def daily_candle_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Roll the stored intraday bars up into the daily candle table and read it back."""
+def stored_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The daily candles as a table in storage, for jobs that read them more than once."""
     target = f"{work_path(spark, 'daily-candles')}/daily_bars"
     rollup_daily(_stored_bars(spark, base_dir), target)
     return tables.read_stored(spark, target, schemas.DAILY_BARS)
 
 
+def daily_candle_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Roll the stored intraday bars up into the daily candle table and read it back."""
+    return stored_daily(spark, base_dir)
+
+
 def daily_edge_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
     """Append the rollup of each day's first and last bars to the daily table.
 

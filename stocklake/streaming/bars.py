@@ -74,6 +74,10 @@ class CandleCloser:
         self.state_path = state_path
         self.candles_path = candles_path
 
+    def bars(self, spark: SparkSession) -> DataFrame:
+        """The newest closed landing of every bar so far."""
+        return tables.read_stored(spark, self.state_path, _STATE)
+
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         tables.create_if_absent(spark, self.state_path, _STATE, partition_by=["date"])
@@ -86,7 +90,7 @@ class CandleCloser:
             tag, dates = describe_batch(fresh, batch_id, "date")
             if staged_batch(spark, staged) != tag:
                 # literal dates prune the state to the partitions that the batch touches
-                known = tables.read_stored(spark, self.state_path, _STATE).where(F.col("date").isin(dates))
+                known = self.bars(spark).where(F.col("date").isin(dates))
                 merged = newest_landing(known.select(*_STATE_COLUMNS).unionByName(fresh), keys=("ticker", "date", "ts"))
                 tables.write_new(merged.withColumn("_batch", F.lit(tag)), staged)
         finally:
