@@ -13,12 +13,14 @@ from __future__ import annotations
 import re
 import uuid
 import zlib
+from array import array
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -31,32 +33,80 @@ DOCUMENTS = "doc_id long, start long, n_tokens long, ids_crc32 long"
 SPACE = r"\t-\r \x85\xa0  -     　"
 #: Tokens never continue from text into the white space after it, so a text can be cut there.
 PIECES = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
-#: Texts encoded at once; sequences of a record batch; pieces kept per Python worker, and the longest that is kept.
-BATCH_TEXTS, BATCH_SEQUENCES, MAX_PIECES, LONGEST_KEPT = 64, 256, 1_200_000, 48
+#: Marks the first piece of a text, which has no space before it.
+START = "\0"
+#: Texts in which splitting at spaces does not give such pieces: with white space in a row, or with ``START`` itself.
+ODD_SPACE = r"[\s\x0b\x1c-\x1f\x85\p{Z}][\s\x0b\x1c-\x1f\x85\p{Z}]|\x00"
+#: Characters encoded at once; sequences of a record batch; pieces kept per Python worker, and the longest that is kept.
+BATCH_CHARACTERS, BATCH_SEQUENCES, MAX_PIECES, LONGEST_KEPT = 4_000_000, 256, 800_000, 48
 
 
 class PieceEncoder:
-    """Encodes texts piece by piece and keeps the ids of pieces it has met."""
+    """Encodes texts piece by piece and keeps the ids of pieces it has met.
+
+    The different pieces of a batch are numbered first, so each is looked up once, and
+    array operations then put the ids in the order of the texts.
+    """
 
     def __init__(self, tokenizer_json: str):
         self._tokenizer = corpus.load_tokenizer(tokenizer_json)
         self.dtype = np.dtype("<u2" if self._tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self._ids: dict[str, bytes] = {}
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text as little-endian integers."""
-        pieces = [PIECES.findall(t) for t in texts]
-        used, known = set().union(*pieces), self._ids
-        new = list(used.difference(known))
-        encoded = self._tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        known.update((p, np.array(e.ids, self.dtype).tobytes()) for p, e in zip(new, encoded))
-        out = [b"".join(map(known.__getitem__, p)) for p in pieces]
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        """The ids of each text."""
+        plain = pc.invert(pc.match_substring_regex(pa.array(texts, pa.large_string()), ODD_SPACE)).to_pylist()
+        # a line end takes the place of the space before a word, so it stays with its word
+        marked = pa.array([START + t.replace("\n", " \n") for t, is_plain in zip(texts, plain) if is_plain], pa.large_string())
+        words = pc.split_pattern(marked, " ")
+        common = iter(self._join(words.flatten(), words.offsets.to_numpy()))
+        out = []
+        for text, is_plain in zip(texts, plain):
+            pieces = [] if is_plain else [START + p for p in PIECES.findall(text)]
+            out.append(next(common) if is_plain else self._join(pa.array(pieces, pa.large_string()), np.array([0, len(pieces)]))[0])
+        return out
+
+    def _join(self, pieces: pa.Array, offsets: np.ndarray) -> list[np.ndarray]:
+        """The ids of each run of ``pieces`` between two ``offsets``."""
+        numbered = pieces.dictionary_encode()
+        ids = self._look_up(numbered.dictionary.to_pylist())
+        table, sizes = np.frombuffer(b"".join(ids), self.dtype), np.fromiter(map(len, ids), np.int64, len(ids)) // self.dtype.itemsize
+        which = numbered.indices.to_numpy()
+        counts = sizes[which]
+        ends = np.concatenate([[0], np.cumsum(counts)])
+        # an id's place in the table: where its piece starts there, and how far the id is into the piece
+        places = np.repeat((np.cumsum(sizes) - sizes)[which] - ends[:-1], counts) + np.arange(ends[-1])
+        return np.split(table[places], ends[offsets[1:-1]])
+
+    def _look_up(self, pieces: list[str]) -> list[bytes]:
+        known = self._ids
+        new = [p for p in pieces if p not in known]
+        encoded = self._tokenizer.encode_batch_fast([spelled(p) for p in new], add_special_tokens=False)
+        known.update((p, array(self.dtype.char, e.ids).tobytes()) for p, e in zip(new, encoded))
+        ids = list(map(known.__getitem__, pieces))
         for p in new:
             if len(p) > LONGEST_KEPT:
                 del known[p]
         if len(known) > MAX_PIECES:  # those in use are likely to come again
-            self._ids = {p: known[p] for p in used if p in known}
-        return out
+            self._ids = {p: known[p] for p in pieces if p in known}
+        return ids
+
+
+def spelled(piece: str) -> str:
+    """What a piece stands for: itself after ``START`` or with its line end, else itself after a space."""
+    return piece[1:] if piece[:1] == START else piece if piece[:1] == "\n" else " " + piece
+
+
+def batches_of(texts: list[str]) -> Iterator[list[str]]:
+    """Texts in a row that together have about ``BATCH_CHARACTERS``."""
+    first = size = 0
+    for i, text in enumerate(texts):
+        size += len(text)
+        if size >= BATCH_CHARACTERS:
+            yield texts[first:i + 1]
+            first, size = i + 1, 0
+    if first < len(texts):
+        yield texts[first:]
 
 
 @lru_cache(maxsize=2)
@@ -84,8 +134,8 @@ class SequenceWriter:
         self._tokens, self._ends, self._held = [], [], 0
         self.n_tokens = self.n_sequences = 0
 
-    def add(self, ids: bytes, end_id: int) -> None:
-        tokens = np.frombuffer(ids + np.array([end_id], self.dtype).tobytes(), self.dtype)
+    def add(self, ids: np.ndarray, end_id: int) -> None:
+        tokens = np.append(ids, self.dtype.type(end_id))
         ends = np.zeros(len(tokens), bool)
         ends[-1] = True
         self._tokens.append(tokens)
@@ -146,8 +196,8 @@ def write_sequences(documents: DataFrame, tokenizer_path: str, folder: str, orde
             sequences = SequenceWriter(sink, length, encode.dtype)
             while first is not None:
                 ids, texts = first
-                for some in range(0, len(ids), BATCH_TEXTS):
-                    for tokens in encode.encode(texts[some:some + BATCH_TEXTS]):
+                for some in batches_of(texts):
+                    for tokens in encode.encode(some):
                         sequences.add(tokens, end_id)
                 id_file.write_batch(pa.record_batch([pa.array(ids, pa.int64())], schema=id_schema))
                 n_documents += len(ids)

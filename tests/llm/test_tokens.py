@@ -32,9 +32,9 @@ def test_counts_equal_the_library_however_texts_are_cut(text, chunk):
 
 
 @settings(max_examples=500, deadline=None)
-@given(TEXTS)
-def test_ids_equal_the_library(text):
-    assert np.frombuffer(ENCODER.encode([text])[0], ENCODER.dtype).tolist() == BYTES[1].encode(text, add_special_tokens=False).ids
+@given(st.lists(TEXTS | st.lists(st.sampled_from(["a", "it's", "\n", " ", "b"]), max_size=9).map(" ".join), min_size=1, max_size=5))
+def test_ids_equal_the_library(texts):
+    assert [ids.tolist() for ids in ENCODER.encode(texts)] == [BYTES[1].encode(t, add_special_tokens=False).ids for t in texts]
 
 
 def test_count_rows(texts):
