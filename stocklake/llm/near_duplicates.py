@@ -114,6 +114,7 @@ def sketch_documents(documents: DataFrame) -> DataFrame:
         for ids, texts in batches:
             content = [xxhash.xxh3_128_digest(" ".join(t.lower().split())) for t in texts]
             yield {"doc_id": ids, "content": content, "sketches": [sketches(labelled_runs(t)) for t in texts]}
+        _word.cache_clear()  # the worker goes on to other stages, which need its memory
 
     return corpus.map_rows(documents.select(F.col("doc_id").cast("long"), corpus.text_or_empty().alias("text")), rows,
                            "doc_id long, content binary, sketches array<long>")

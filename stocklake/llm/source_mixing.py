@@ -74,9 +74,9 @@ def mix(documents: DataFrame, weights: Mapping[str, float] | None = None, block_
 
     Documents without a source form a source of their own, named ''; sources without a
     weight follow after the mixture, their ``slot`` being null.  Null and empty texts take
-    no room.  An empty table gives an empty result.
+    no room.  Columns named ``slot`` or ``place`` are replaced.  An empty table gives an empty result.
     """
-    names = documents.columns
+    names = [c for c in documents.columns if c.lower() not in ("slot", "place")]
     text = corpus.text_or_empty()
     keyed = documents.select(F.struct(*names).alias("row"), F.coalesce("source", F.lit("")).alias("origin"),
                              F.length(text).cast("long").alias("chars"), F.xxhash64("doc_id", text).alias("key"))

@@ -49,6 +49,8 @@ def test_mixing_keeps_every_document(spark):
     owner = {}
     assert all(owner.setdefault(r.slot, r.source) == r.source for r in mixed if r.slot is not None)
     assert source_mixing.mix(docs.limit(0)).count() == 0
+    clashing = source_mixing.mix(docs.withColumns({"slot": F.lit(-1), "Place": F.lit(-1)}), {"s0": 2, "s1": 1, "": 1}, block_chars=100)
+    assert sorted(r.doc_id for r in source_mixing.in_order(clashing).collect()) == sorted(r.doc_id for r in mixed)
 
 
 def test_boilerplate_is_relative_to_the_site(spark):
