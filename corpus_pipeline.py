@@ -8,6 +8,7 @@ document in them.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stocklake.llm import benchmark_overlap, corpus, near_duplicates, quality_classifier, source_mixing, token_sequences
 
@@ -40,8 +41,10 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def packed_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token files in the order in which the documents were written, and each document's place in them."""
-    written = docs.select("doc_id", "text", "_metadata.file_name", "_metadata.row_index")
-    return token_sequences.encode_documents(written, corpus.tokenizer_file("byte_bpe_50k.json"), ("file_name", "row_index"))
+    # names hold the number of the file as written; as text, 100000 would come before 99999
+    number = F.regexp_extract("_metadata.file_name", r"part-(\d+)", 1).cast("int")
+    written = docs.select("doc_id", "text", number.alias("file"), "_metadata.row_index")
+    return token_sequences.encode_documents(written, corpus.tokenizer_file("byte_bpe_50k.json"), ("file", "row_index"))
 
 
 STAGES = [
