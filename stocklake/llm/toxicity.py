@@ -38,11 +38,16 @@ LETTER = r"[^\W\d_]"
 SUSPICIOUS = re.compile(
     rf"(?<![^\W_]){LETTER}(?:([ .*_-])[\w@$!])(?:\1[\w@$!])+(?![^\W_])"
     rf"|[\w@$!]*(?:[01345789@$!]{LETTER}|{LETTER}[01345789]|({LETTER})\2\2)[\w@$]*")
+#: Signs of such pieces, which are much faster to look for; most texts have none.
+SIGNS = [re.compile(p) for p in (rf"[01345789@$!](?={LETTER})|[01345789](?<={LETTER}.)", r"(.)\1\1(?<![\W\d_])",
+                                 rf"(?<![^\W_]){LETTER}([ .*_-])[\w@$!]\1[\w@$!]")]
 WORD = re.compile(rf"{LETTER}+")
 #: Lengths of the word beginnings that count as evidence besides whole words.
 STEMS = (4, 5, 6)
 #: Longest piece that is searched as a whole; longer ones are cut there, each part with the last letters of the one before.
 LONGEST_PIECE = 200
+#: Characters counted at once, and documents whose words are held at once.
+SLICE, BATCH_TEXTS = 1 << 20, 200
 
 
 def class_table() -> np.ndarray:
@@ -61,9 +66,12 @@ def _classes() -> np.ndarray:
 
 def count_trigrams(texts: Iterable[str]) -> np.ndarray:
     """How often each three classes follow each other in the lower-case texts."""
-    characters = np.frombuffer("  ".join(["", *texts, ""]).lower().encode("utf-32-le", "replace"), "<u4")
-    codes = _classes()[np.minimum(characters, (1 << 16) - 1)].astype(np.int32)
-    return np.bincount((codes[:-2] * CLASSES + codes[1:-1]) * CLASSES + codes[2:], minlength=CLASSES ** 3)
+    joined, total = "  ".join(["", *texts, ""]), np.zeros(CLASSES ** 3, np.int64)
+    for at in range(0, len(joined) - 2, SLICE):
+        characters = np.frombuffer(joined[at:at + SLICE + 2].lower().encode("utf-32-le", "replace"), "<u4")
+        codes = _classes()[np.minimum(characters, (1 << 16) - 1)].astype(np.int32)
+        total += np.bincount((codes[:-2] * CLASSES + codes[1:-1]) * CLASSES + codes[2:], minlength=CLASSES ** 3)
+    return total
 
 
 def language_model(documents: DataFrame) -> np.ndarray:
@@ -103,7 +111,8 @@ class Restorer:
 
     def restore(self, text: str) -> str:
         """The lower-case text with every suspicious piece decoded."""
-        return SUSPICIOUS.sub(self._piece, text.lower())
+        text = text.lower()
+        return SUSPICIOUS.sub(self._piece, text) if any(sign.search(text) for sign in SIGNS) else text
 
     def _piece(self, match: re.Match) -> str:
         piece = match.group()
@@ -175,8 +184,10 @@ def training_words(documents: DataFrame, labels: DataFrame, restorer_model, samp
     def rows(batches: Iterator[list]) -> Iterator[dict]:
         restorer = Restorer(restorer_model.value)
         for toxic, texts in batches:
-            words = [WORD.findall(restorer.restore(t)) for t in texts]
-            yield {"family": list(map(family, words)), "toxic": toxic, "evidence": [list({e for w in set(ws) for e in evidence_of(w)}) for ws in words]}
+            for at in range(0, len(texts), BATCH_TEXTS):
+                words = [WORD.findall(restorer.restore(t)) for t in texts[at:at + BATCH_TEXTS]]
+                yield {"family": list(map(family, words)), "toxic": toxic[at:at + BATCH_TEXTS],
+                       "evidence": [list({e for w in set(ws) for e in evidence_of(w)}) for ws in words]}
 
     return corpus.store(corpus.map_rows(texts, rows, "family long, toxic int, evidence array<string>").dropDuplicates(["family", "toxic"]),
                         "toxicity-sample")

@@ -4,6 +4,8 @@ import random
 
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from stocklake.llm import corpus, toxicity
 from stocklake.llm.quality_classifier import held_out
@@ -32,6 +34,19 @@ def test_plain_text_stays(restorer, text):
     assert restorer.restore(text) == text
 
 
+@settings(max_examples=500, deadline=None)
+@given(st.lists(st.sampled_from([*"abeé1!$. -_*", "aaa", "ßß", "日本", "n1t"]), max_size=12).map("".join))
+def test_every_suspicious_piece_has_a_sign(text):
+    assert not toxicity.SUSPICIOUS.search(text) or any(sign.search(text) for sign in toxicity.SIGNS)
+
+
+def test_long_texts_are_counted_in_slices(monkeypatch):
+    texts = [" ".join(PROSE) * 5, "", "x"]
+    whole = toxicity.count_trigrams(texts)
+    monkeypatch.setattr(toxicity, "SLICE", 7)
+    assert (toxicity.count_trigrams(texts) == whole).all()
+
+
 def corpus_rows(n):
     draw = random.Random(5)
     for i in range(n):
