@@ -9,7 +9,6 @@ deduplication to the readers that need one value per bar.
 
 from __future__ import annotations
 
-import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -219,13 +218,13 @@ def _many_lines(column: str):
 
 
 def stage_csv(df: DataFrame, staging: str) -> DataFrame:
-    """Stage stored bars as a CSV copy inside ``staging`` and read it back.
+    """Stage stored bars as CSV in the folder ``staging`` and read them back.
 
-    Each run writes a new copy folder (one header line, no index column) and
-    reads back exactly that copy, so an older copy can never be read as if new
-    and nothing already in ``staging`` is deleted.  Timestamps carry
-    microseconds on both sides of the round trip; an I/O error or a row that
-    does not parse fails the job.
+    The new copy (one header line, no index column) replaces an earlier one, which is gone
+    before the first row is written: a failed write fails the job and leaves nothing that
+    could be read as if new.  ``df`` must not read from ``staging``.  Timestamps carry
+    microseconds on both sides of the round trip; an I/O error or a row that does not
+    parse fails the job.
 
     Text keeps its spaces; line breaks and empty text are written as escapes, so
     every row is one line and a large file can be split.
@@ -233,10 +232,9 @@ def stage_csv(df: DataFrame, staging: str) -> DataFrame:
     options = {"header": "true", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
                "dateFormat": "yyyy-MM-dd", "nullValue": "", "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
     text = [f.name for f in schemas.BARS.fields if f.dataType == schemas.S]
-    copy = f"{staging.rstrip('/')}/copy-{uuid.uuid4().hex}"
-    df.select(*schemas.BAR_COLUMNS).withColumns({c: _one_line(c) for c in text}).write.mode("errorifexists").options(**options).csv(copy)
+    df.select(*schemas.BAR_COLUMNS).withColumns({c: _one_line(c) for c in text}).write.mode("overwrite").options(**options).csv(staging)
     spark = df.sparkSession
-    staged = spark.read.schema(schemas.BARS).options(**options, mode="FAILFAST").csv(copy)
+    staged = spark.read.schema(schemas.BARS).options(**options, mode="FAILFAST").csv(staging)
     return staged.withColumns({c: _many_lines(c) for c in text})
 
 
@@ -245,12 +243,15 @@ def bar_csv_staging(spark: SparkSession, base_dir: str) -> DataFrame:
     return stage_csv(intraday_rows(bar_feed, ticker_master), f"{work_path(spark, 'bar-staging')}/csv")
 
 
-def bar_export(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Export the stored bars of both intervals as one table with ISO time text."""
+def bar_export(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
+    """Export the stored bars of both intervals as one table with ISO time text.
+
+    An earlier export at ``target`` is replaced; without a target each run gets its own folder.
+    """
     bar_feed, ticker_master = _inputs(spark, base_dir)
     failed = failed_hourly_runs(landed_bars(bar_feed, ticker_master, "1h"))
     stored = union_frames([intraday_rows(bar_feed, ticker_master), hourly_rows(bar_feed, ticker_master, failed)])
-    target = f"{work_path(spark, 'bar-export')}/bars"
+    target = target or f"{work_path(spark, 'bar-export')}/bars"
     tables.write_new(stored.select("ticker", "interval", format_iso("ts").alias("timestamp"), *PRICE_COLUMNS, "volume"), target)
     return spark.read.parquet(target)
 

@@ -33,10 +33,19 @@ FALLBACK_ROSTER = [
 FALLBACK_NUMBER = 12
 
 
-def _person(element):
-    """Craft and name of one element of the list, both NULL unless it is an object."""
-    fields = F.from_json(element, PERSON_SCHEMA)
-    return F.struct(fields["craft"].alias("craft"), fields["name"].alias("name"))
+def _people(listed):
+    """Craft and name of each ``listed`` element, both NULL unless it is an object.
+
+    An element that is text may read like an object, so its type is looked up in the payload.
+    """
+    typed = F.try_variant_get(F.try_parse_json("payload"), "$.people", "array<variant>")
+
+    def person(element, place):
+        is_object = F.startswith(F.schema_of_variant(F.get(typed, place)), F.lit("OBJECT"))
+        fields = F.when(is_object, F.from_json(element, PERSON_SCHEMA))
+        return F.struct(fields["craft"].alias("craft"), fields["name"].alias("name"))
+
+    return F.transform(listed, person)
 
 
 def messages(responses: DataFrame, fallback=FALLBACK_ROSTER, fallback_number: int = FALLBACK_NUMBER,
@@ -55,7 +64,7 @@ def messages(responses: DataFrame, fallback=FALLBACK_ROSTER, fallback_number: in
     rows = responses.select(
         "request_id",
         F.when(usable, parsed["number"]).otherwise(F.lit(fallback_number)).alias("number"),
-        F.when(usable, F.transform(parsed["people"], _person)).otherwise(default_people).alias("people"))
+        F.when(usable, _people(parsed["people"])).otherwise(default_people).alias("people"))
     people = rows.select("request_id", "number", F.inline("people"))
     text = F.concat(F.coalesce("name", F.lit("None")), F.lit(" is currently in space flying on the "),
                     F.coalesce("craft", F.lit("None")), F.lit("! "), F.lit(greeting))

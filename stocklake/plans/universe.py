@@ -68,9 +68,10 @@ def _bar_stats(bar_feed: DataFrame) -> DataFrame:
 
 
 def _fundamental_stats(fundamental_feed: DataFrame) -> DataFrame:
-    ok = fundamental_feed.where(F.col("error").isNull() & F.col("payload").isNotNull())
-    return ok.groupBy("ticker").agg(F.count(F.lit(1)).alias("fundamental_rows"),
-                                    F.max("fetched_at").alias("last_fundamentals_fetched_at"))
+    """Successful responses per ticker; a ticker whose every fetch failed has none, but is still seen."""
+    ok = F.col("error").isNull() & F.col("payload").isNotNull()
+    return fundamental_feed.groupBy("ticker").agg(F.count_if(ok).alias("fundamental_rows"),
+                                                  F.max(F.when(ok, F.col("fetched_at"))).alias("last_fundamentals_fetched_at"))
 
 
 def coverage(ticker_master: DataFrame, bar_feed: DataFrame, fundamental_feed: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stocklake import schemas
-from stocklake.plans.bars import load_hourly, load_intraday, stage_csv
+from stocklake.plans.bars import bar_export, load_hourly, load_intraday, stage_csv
 from stocklake.sinks import tables
 
 # Landed rows below are made up for the test.
@@ -68,3 +68,21 @@ def test_csv_staging_round_trip(spark, tmp_path):
     assert sorted((r.ticker for r in back.collect()), key=repr) == sorted(odd, key=repr)
     again = stage_csv(df.limit(1), str(tmp_path / "staged"))
     assert again.count() == 1
+    # the earlier copies are gone from the folder, not only left unread
+    lines = [line for part in (tmp_path / "staged").rglob("*.csv") for line in part.read_text().splitlines()]
+    assert len(lines) == 2 and lines[0].startswith("ticker,ts,")
+
+
+def test_export_replaces_an_earlier_one(spark, tmp_path):
+    def folder(name, *rows):
+        spark.createDataFrame(list(rows), schemas.BAR_FEED).write.parquet(str(tmp_path / name / "bar_feed.parquet"))
+        spark.createDataFrame(MASTER, schemas.TICKERS).write.parquet(str(tmp_path / name / "ticker_master.parquet"))
+        return str(tmp_path / name)
+
+    nan = float("nan")
+    both = folder("both", landed("AAA", "15m", "2024-03-04T09:30:00-05:00", volume=nan), landed("AAA", "1h", "2024-03-04 09:30:00-05:00", nan, nan))
+    target = str(tmp_path / "export")
+    got = sorted(map(tuple, bar_export(spark, both, target).collect()))
+    assert got == [("AAA", "15m", "2024-03-04T09:30:00", 1.0, 1.0, 1.0, 1.0, 0), ("AAA", "1h", "2024-03-04T09:30:00", None, None, None, None, None)]
+    one = folder("one", landed("AAA", "15m", "2024-03-05T10:00:00-05:00"))
+    assert bar_export(spark, one, target).count() == spark.read.parquet(target).count() == 1
