@@ -15,7 +15,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stocklake.plans import (bars, candles, constituents, fundamentals, index, indicators, macro, portfolios, quality,
+from stocklake.plans import (bars, candles, constituents, fundamentals, index, indicators, macro, performance, portfolios, quality,
                              research, risk, roster, suggestions, universe)
 from stocklake.streaming import alerts as stream_alerts
 from stocklake.streaming import bars as stream_bars
@@ -74,6 +74,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "technical_indicators": indicators.technical_indicators,
     "return_peers": risk.return_peers, "symbol_suggestions": suggestions.symbol_suggestions,
     "momentum_backtest": portfolios.momentum_backtest, "cap_weighted_index": portfolios.cap_weighted_index,
+    "membership_history": constituents.membership_history, "performance_report": performance.performance_report,
     "stock_betas": risk.stock_betas, "realized_volatility": risk.realized_volatility,
 }
 

@@ -167,3 +167,45 @@ def current(pages: DataFrame, parsed: DataFrame) -> DataFrame:
 def current_members(spark: SparkSession, base_dir: str) -> DataFrame:
     pages = _pages(spark, base_dir)
     return current(pages, member_table_rows(pages))
+
+
+MEMBERSHIP = schemas.StructType([schemas.StructField(name, dtype) for name, dtype in [
+    ("list_url", schemas.S), ("ticker", schemas.S), ("valid_from", schemas.TS), ("valid_to", schemas.TS),
+    ("company", schemas.S), ("sector", schemas.S)]])
+
+
+def memberships(pages: DataFrame, extracted: DataFrame) -> DataFrame:
+    """The periods in which each list showed each ticker, from the pages and the rows extracted from them.
+
+    A period is a longest run of successive snapshots with the ticker.  It ends when the
+    next snapshot no longer shows it, and is open while the newest one does.  Of pages
+    fetched at the same moment only the one with the greatest id is a snapshot.
+    """
+    shown = extracted.where(F.col("has_table")).select("page_id").distinct()
+    moments = (pages.select("page_id", "fetched_at", _list_url().alias("list_url")).join(shown, "page_id", "left_semi")
+               .groupBy("list_url", "fetched_at").agg(F.max("page_id").alias("page_id")))
+    in_time = Window.partitionBy("list_url").orderBy("fetched_at")
+    snaps = moments.select("*", F.row_number().over(in_time).alias("number"), F.lead("fetched_at").over(in_time).alias("next_at"))
+    parsed = member_table_rows(pages, extracted).where(F.col("ticker").isNotNull())
+    members = first_per_key(parsed.select("page_id", "ticker", "row_no", "company", "sector"), ["page_id", "ticker"], ["row_no"])
+    own = Window.partitionBy("list_url", "ticker").orderBy("number")
+    runs = snaps.join(members, "page_id").withColumn("run", F.col("number") - F.row_number().over(own))  # equal within a run
+
+    def latest(c: str):
+        return F.max_by(c, F.when(F.col(c).isNotNull(), F.col("number"))).alias(c)
+
+    return runs.groupBy("list_url", "ticker", "run").agg(
+        F.min("fetched_at").alias("valid_from"), F.max_by("next_at", "number").alias("valid_to"), latest("company"), latest("sector")
+    ).select(*MEMBERSHIP.names)
+
+
+def membership_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the history of index membership and read it back."""
+    pages = _pages(spark, base_dir)
+    target = f"{work_path(spark, 'membership')}/history"
+    extracted = extract_member_rows(pages).persist()
+    try:
+        tables.write_new(memberships(pages, extracted), target)
+    finally:
+        extracted.unpersist()
+    return tables.read_stored(spark, target, MEMBERSHIP)
