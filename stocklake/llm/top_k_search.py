@@ -24,7 +24,7 @@ from stocklake.llm import corpus
 
 HITS = "query_id long, vec_id long, score long"
 #: Vectors and queries of a block, and how much of each sorted list is read in a round.
-BLOCK, QUERY_BLOCK, DEPTHS = 8192, 1024, (0.1, 0.3, 0.6)
+BLOCK, QUERY_BLOCK, DEPTHS = 8192, 512, (0.1, 0.3, 0.6)
 #: Reading stops when no more than this share of a block can still qualify.
 FEW = 0.05
 
@@ -83,8 +83,8 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
     """``query_id``, ``rank``, ``vec_id``, ``score``: the ``k`` rows of ``vectors`` with the highest
     inner product for every row of ``queries``, ties to the smaller ``vec_id``.
 
-    Both tables hold ``vec_id`` and an integer array ``vector`` of one length, small
-    enough that scores are exact in single precision (under 2**24).  A query skips the
+    Both tables hold ``vec_id`` and an integer array ``vector`` of one length.  Scores are exact
+    as long as the products of all components add up to less than 2**53.  A query skips the
     rows of its own id and gets all others if there are fewer than ``k``.  Repeated
     vectors are candidates each; an empty table gives an empty result.
     """
@@ -97,7 +97,7 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             for row in frame.itertuples():
-                matrix = lambda ids, values: np.asarray(values, np.float32).reshape(len(ids), -1)
+                matrix = lambda ids, values: np.asarray(values, np.float64).reshape(len(ids), -1)
                 yield best(matrix(row.query_ids, row.query_components), np.asarray(row.query_ids),
                            matrix(row.ids, row.components), np.asarray(row.ids), k)
 
@@ -114,7 +114,7 @@ def scaled_vectors(embeddings: DataFrame, scale: int = 64) -> DataFrame:
     vector = F.col("embedding").cast("array<double>")
     finite = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < F.lit(float("inf"))))
     return embeddings.where(finite & (F.size(vector) > 0)).select(
-        F.col("vec_id").cast("long"), F.transform(vector, lambda x: F.floor(x * scale).cast("int")).alias("vector"))
+        F.col("vec_id").cast("long"), F.transform(vector, lambda x: F.floor(x * scale)).alias("vector"))
 
 
 def nearest_embeddings(spark: SparkSession, folder: str, k: int = 20, query_every: int = 20) -> DataFrame:

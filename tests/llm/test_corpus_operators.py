@@ -23,6 +23,15 @@ def test_top_k_equals_brute_force_with_ties(spark, n, spread):
     assert sorted(map(tuple, got.collect())) == brute_force(rows, 20)
 
 
+def test_one_large_component_hides_no_difference(spark):
+    """Scores of about 10**14, in which the last digits decide."""
+    rng = np.random.default_rng(1)
+    rows = [(i, [10 ** 7 + int(rng.integers(3)), *rng.integers(-9, 10, 5).tolist()]) for i in range(400)]
+    vectors = spark.createDataFrame(rows, "vec_id long, vector array<long>")
+    got = top_k_search.search(vectors, vectors.where("vec_id % 20 = 0"), 20)
+    assert sorted(map(tuple, got.collect())) == brute_force(rows, 20)
+
+
 def test_unusable_vectors_take_no_part(spark):
     rows = [(0, [0.5, -0.01]), (1, None), (2, [float("nan"), 1.0]), (3, [None, 1.0]), (4, [float("inf"), 1.0]), (5, [1.0, 1.0])]
     df = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
