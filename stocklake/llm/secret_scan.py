@@ -79,11 +79,22 @@ def matches(text: str) -> Iterator[tuple[str, int, int]]:
     yield from (("hex", *m.span()) for m in HEX.finditer(text))
 
 
-def unescape(m: re.Match) -> str:
+def byte_encoding(text: str) -> str:
+    """How to read percent-encoded bytes: as UTF-8, or one character each where some are no such text, as in compressed data."""
+    try:
+        for m in ESCAPE.finditer(text):
+            if m[1]:
+                unquote_to_bytes(m[1]).decode()
+        return "utf-8"
+    except ValueError:
+        return "latin-1"
+
+
+def unescape(m: re.Match, encoding: str) -> str:
     """The text of one run of escapes; what doesn't decode stays as it is."""
     try:
         if m[1]:
-            return unquote_to_bytes(m[1]).decode()
+            return unquote_to_bytes(m[1]).decode(encoding)
         return chr(int(m[5]) if m[5] else int(m[2] or m[3] or m[4], 16))
     except (ValueError, OverflowError):
         return m[0]
@@ -91,8 +102,9 @@ def unescape(m: re.Match) -> str:
 
 def without_escapes(layer: Layer) -> Layer | None:
     pieces, starts, ends, at = [], [], [], 0
+    encoding = byte_encoding(layer.text)
     for m in ESCAPE.finditer(layer.text):
-        if (decoded := unescape(m)) == m[0]:
+        if (decoded := unescape(m, encoding)) == m[0]:
             continue
         first, last = m.span()
         pieces += [layer.text[at:first], decoded]

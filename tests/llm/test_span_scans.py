@@ -71,6 +71,14 @@ def test_decoded_layers_are_scanned_whatever_else_they_hold():
         assert assigned(f"x {code} y") == [(2, 2 + len(code))]
 
 
+def test_percent_encoded_binary_data():
+    noise = " ".join(str(i * i) for i in range(100))
+    for data in (gzip.compress(f"{noise} {SECRET}".encode(), mtime=0), zlib.compress(SECRET.encode()), f"M\u00fcller {SECRET}".encode("latin-1")):
+        code = quote(data, safe="")
+        (start, end), *more = assigned(f"caf\u00e9 \u20ac {code}")
+        assert start >= 7 and end <= 7 + len(code) and not more
+
+
 def test_wrapped_and_prefixed_base64():
     noise = " ".join(str(i * i) for i in range(100))
     for data in (gzip.compress(f"{noise} {SECRET}".encode()), f"{'n' * 50}{SECRET} {noise}".encode()):
