@@ -75,6 +75,8 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "return_peers": risk.return_peers, "symbol_suggestions": suggestions.symbol_suggestions,
     "momentum_backtest": portfolios.momentum_backtest, "cap_weighted_index": portfolios.cap_weighted_index,
     "membership_history": constituents.membership_history, "performance_report": performance.performance_report,
+    "candle_history": candles.candle_history, "refetch_plan": quality.refetch_plan,
+    "volatility_forecast": risk.volatility_forecast, "minimum_variance_portfolio": portfolios.minimum_variance_portfolio,
     "stock_betas": risk.stock_betas, "realized_volatility": risk.realized_volatility,
 }
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stocklake.functions.times import minute_of_day
@@ -46,6 +46,40 @@ def daily_candles(bars: DataFrame) -> DataFrame:
     return newest.groupBy("ticker", "date").agg(*candle_aggregates())
 
 
+def candle_versions(bars: DataFrame) -> DataFrame:
+    """Every version of each daily candle with the time it was current.
+
+    ``known_from`` is the landing that first gave the candle these values, ``known_to``
+    the start of its next version (NULL for the newest).  Landings that change nothing
+    make no version.
+
+    Each bar is first reduced to the landings that changed it.  A changed bar then stands
+    in the candle at every later change of its day until it changes again, so a day costs
+    its bars times its changes, about what the polls of that day landed.  After the
+    repeats are combined, one shuffle by ticker and day serves all further steps.
+    """
+    values = [F.col(c) for c in ("open", "high", "low", "close", "volume")]
+    landings = (newest_landing(bars.select("ticker", "date", "ts", "fetched_at", *BAR_TIE_BREAK),
+                               keys=("ticker", "date", "ts", "fetched_at"))
+                .repartition("ticker", "date"))
+    bar = Window.partitionBy("ticker", "date", "ts").orderBy("fetched_at")
+    changes = (landings.withColumn("_values", F.struct(*values))
+               .withColumn("_before", F.lag("_values").over(bar))
+               .where(~F.col("_values").eqNullSafe(F.col("_before")))
+               .withColumn("_until", F.lead("fetched_at").over(bar)))
+    day = Window.partitionBy("ticker", "date")
+    moments = F.filter("_moments",
+                       lambda t: (t >= F.col("fetched_at")) & (F.col("_until").isNull() | (t < F.col("_until"))))
+    states = (changes.withColumn("_moments", F.collect_set("fetched_at").over(day))
+              .select("ticker", "date", "ts", *values, F.explode(moments).alias("known_from"))
+              .groupBy("ticker", "date", "known_from").agg(*candle_aggregates()))
+    candle = day.orderBy("known_from")
+    versions = (states.withColumn("_values", F.struct(*values))
+                .withColumn("_before", F.lag("_values").over(candle))
+                .where(~F.col("_values").eqNullSafe(F.col("_before"))))
+    return versions.select("ticker", "date", "known_from", F.lead("known_from").over(candle).alias("known_to"), *values)
+
+
 def day_edges(bars: DataFrame) -> DataFrame:
     """Per (ticker, date): the first and last bar rows, how many rows share each of
     their times, and the number of rows of the day.

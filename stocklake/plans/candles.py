@@ -56,6 +56,14 @@ def daily_candle_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
     return stored_daily(spark, base_dir)
 
 
+def candle_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Store every version of each daily candle, so that past decisions can be replayed on the candles known then."""
+    versions = candles.candle_versions(_stored_bars(spark, base_dir))
+    target = f"{work_path(spark, 'candle-history')}/candle_history"
+    tables.write_new(tables.cluster_for_write(versions, ["date"]), target, partition_by=["date"])
+    return tables.read_stored(spark, target, schemas.CANDLE_HISTORY)
+
+
 def daily_edge_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
     """Append the rollup of each day's first and last bars to the daily table.
 

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import sys
+
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -11,6 +14,9 @@ from stocklake.operators.candles import daily_candles
 from stocklake.plans.bars import intraday_rows
 from stocklake.sources.landed import read_table
 
+# Functions of this module travel with their tasks, so executors need no copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Days averaged by the simple and the exponential averages, and by the relative strength index.
 SIMPLE, EXPONENTIAL, STRENGTH = (5, 20), (12, 26), 14
 

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stocklake.functions.times import micros_between, minute_of_day, utc_instant, wall_clock
 from stocklake.plans.bars import intraday_rows, latest_revision
 from stocklake.session import work_path
 from stocklake.sinks import tables
-from stocklake.sources.landed import read_table
+from stocklake.sources.landed import in_universe, read_table, universe
 
 SANITY_RULES = ["null_price", "non_positive", "high_below_low", "high_below_body", "low_above_body"]
 
@@ -72,6 +72,71 @@ def bar_gap_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return session_gaps(compact)
 
 
+# Session bars of each interval: how many, minutes from one start to the next, and minutes of the last one.
+SESSION_BARS = {"15m": (26, 15, 15), "1h": (7, 60, 30)}
+# Stand for complete days before and after all trading days.
+BEFORE_ALL, AFTER_ALL = "0001-01-01", "9999-12-31"
+
+
+def landed_days(bar_feed: DataFrame) -> DataFrame:
+    """Per ticker, interval and day, the number of session bars that landed finished and with a close.
+
+    A landing before the end of its bar shows a bar still forming.  Every day with a
+    readable row is listed, also with no such bar.
+    """
+    rows = bar_feed.where(wall_clock("Datetime").isNotNull()).select(
+        "ticker", "interval", "fetched_at", "Close", wall_clock("Datetime").alias("ts"), utc_instant("Datetime").alias("start"))
+    since_open = minute_of_day("ts") - 570
+    slot = F.lit(None).cast("int")
+    length = F.lit(None).cast("int")
+    for interval, (bars, step, last) in SESSION_BARS.items():
+        is_slot = (F.col("interval") == interval) & (since_open % step == 0) & since_open.between(0, (bars - 1) * step)
+        slot = F.when(is_slot, (since_open / step).cast("int")).otherwise(slot)
+        length = F.when(is_slot, F.when(since_open == (bars - 1) * step, last).otherwise(step)).otherwise(length)
+    finished = F.col("fetched_at") >= F.timestamp_add("MINUTE", length, F.col("start"))
+    usable = (F.date_trunc("minute", "ts") == F.col("ts")) & finished & F.col("Close").isNotNull() & ~F.isnan("Close")
+    bit = F.when(usable, F.call_function("shiftleft", F.lit(1), slot)).otherwise(0)
+    return rows.groupBy("ticker", "interval", F.to_date("ts").alias("date")).agg(F.bit_count(F.bit_or(bit)).cast("long").alias("bars"))
+
+
+def incomplete_stretches(days: DataFrame, ticker_master: DataFrame) -> DataFrame:
+    """The longest runs of trading days on which a universe ticker lacks session bars.
+
+    ``days`` is what ``landed_days`` returns; it is read twice and should be a stored
+    table.  A run is what lies between two complete days, so days on which nothing
+    landed need no rows of their own.
+    """
+    ends = F.explode(F.array(*[F.lit(d).cast("date") for d in (BEFORE_ALL, AFTER_ALL)])).alias("date")
+    spark = days.sparkSession
+    in_order = Window.orderBy("date")  # one row for each trading day
+    calendar = (days.select("date").distinct().unionByName(spark.range(1).select(ends))
+                .select("date", F.row_number().over(in_order).cast("long").alias("number"),
+                        F.lag("date").over(in_order).alias("day_before"), F.lead("date").over(in_order).alias("day_after")))
+    expected = F.create_map(*[F.lit(x) for interval, (bars, *_) in SESSION_BARS.items() for x in (interval, bars)])
+    borders = (universe(ticker_master).select("ticker", F.explode(F.array(*map(F.lit, SESSION_BARS))).alias("interval"))
+               .select("ticker", "interval", ends, expected[F.col("interval")].cast("long").alias("bars")))
+    landed = in_universe(days.where(F.col("interval").isin(*SESSION_BARS)), ticker_master)
+    rows = (landed.unionByName(borders).join(calendar, "date")
+            .withColumn("complete", F.col("bars") == expected[F.col("interval")]))
+    series = Window.partitionBy("ticker", "interval").orderBy("date")  # a ticker's trading days
+    run = F.count_if("complete").over(series.rowsBetween(Window.unboundedPreceding, -1))
+    # each run ends with the complete day after it, and starts after the one that ended the run before
+    runs = (rows.withColumn("run", F.coalesce(run, F.lit(0))).groupBy("ticker", "interval", "run").agg(
+        F.sum(F.when(~F.col("complete"), F.col("bars")).otherwise(0)).alias("landed"),
+        F.max(F.struct("number", "day_before", "day_after")).alias("next")))
+    last = F.lag("next").over(Window.partitionBy("ticker", "interval").orderBy("run"))
+    found = runs.withColumn("last", last).withColumn("days", F.col("next.number") - F.col("last.number") - 1).where("days > 0")
+    return found.select("ticker", "interval", F.col("last.day_after").alias("start_date"), F.col("next.day_before").alias("end_date"),
+                        "days", (F.col("days") * expected[F.col("interval")] - F.col("landed")).alias("missing_bars"))
+
+
+def refetch_plan(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which stretches of price history to fetch again, for every universe ticker and both intervals."""
+    target = f"{work_path(spark, 'landed-days')}/landed_days"
+    tables.write_new(landed_days(read_table(spark, base_dir, "bar_feed")), target)
+    return incomplete_stretches(spark.read.parquet(target), read_table(spark, base_dir, "ticker_master"))
+
+
 INTERVAL_MINUTES = {"15m": 15, "1h": 60}
 
 

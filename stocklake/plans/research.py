@@ -8,8 +8,10 @@ landed by the end of the candle's date.
 from __future__ import annotations
 
 import heapq
+import sys
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -25,6 +27,9 @@ from stocklake.session import work_path
 from stocklake.sinks import tables
 from stocklake.sources.landed import read_table
 
+# Functions of this module travel with their tasks, so executors need no copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Panel columns of the macroeconomic series.
 SERIES = {"GDP": "gdp", "CPIAUCSL": "cpi", "DFF": "fed_funds"}
 PANEL = schemas.StructType([schemas.StructField(name, dtype) for name, dtype in [

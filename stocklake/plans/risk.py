@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import sys
+
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -13,10 +16,15 @@ from stocklake.plans.index import session_bars
 from stocklake.plans.portfolios import is_price
 from stocklake.sources.landed import read_table
 
+# Functions of this module travel with their tasks, so executors need no copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Trading days of a year, for yearly percentages.
 YEAR = 252
 # Fewest days of a slope, fewest common days of two peers, and peers listed for each stock.
 SLOPE_DAYS, PEER_DAYS, PEERS = 3, 10, 5
+# Days that a volatility forecast averages (a trading month), and earlier days that it needs.
+FORECAST_DAYS, EARLIER_DAYS = 22, 4
 # Tickers compared at once: a block of this many against another.
 BLOCK = 256
 
@@ -69,6 +77,25 @@ def realized_volatility(spark: SparkSession, base_dir: str) -> DataFrame:
     return intraday_volatility(bars15, session_bars(read_table(spark, base_dir, "index_feed")))
 
 
+def forecasts(volatility: DataFrame) -> DataFrame:
+    """Each ticker's expected volatility on its next trading day, beside what it then was.
+
+    A day's realised volatility is a noisy reading of a slowly moving level, so the
+    geometric mean of the last month foretells the next day better than the last day does.
+    Only days up to the forecast's own enter it.
+    """
+    own = Window.partitionBy("ticker").orderBy("date")  # a ticker's trading days
+    level = F.exp(F.avg(F.log("realized_vol")).over(own.rowsBetween(1 - FORECAST_DAYS, Window.currentRow)))
+    days = volatility.where(F.col("realized_vol") > 0).select(
+        "ticker", "date", "realized_vol", level.alias("forecast"), F.lead("date").over(own).alias("next_date"),
+        F.lead("realized_vol").over(own).alias("next_vol"), F.row_number().over(own).alias("day"))
+    return days.where(F.col("day") > EARLIER_DAYS).drop("day")
+
+
+def volatility_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    return forecasts(realized_volatility(spark, base_dir))
+
+
 def correlations(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Common days and Pearson correlation of each column of ``x`` with each of ``y``; NaN marks missing days.
 

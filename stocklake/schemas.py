@@ -37,6 +37,8 @@ BAR_COLUMNS = [f.name for f in BARS.fields]
 BAR_REJECTS = StructType(BAR_FEED.fields + [StructField("reason", S, True)])
 DAILY_BARS = _schema(("ticker", S), ("date", DT), ("open", D), ("high", D), ("low", D), ("close", D),
                      ("volume", L))
+CANDLE_HISTORY = _schema(("ticker", S), ("date", DT), ("known_from", TS), ("known_to", TS), ("open", D),
+                         ("high", D), ("low", D), ("close", D), ("volume", L))
 FUNDAMENTALS = _schema(("symbol", S), ("date", DT), ("revenue", D), ("eps", D), ("pe_ratio", D),
                        ("market_cap", D), ("debt_to_equity", D))
 MEASURES = ["revenue", "eps", "pe_ratio", "market_cap", "debt_to_equity"]

@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -61,3 +62,29 @@ def test_repeats_and_currency_change_nothing(spark):
     assert once == index(spark, CAPS + CAPS)
     for a, b in zip(once, index(spark, [(s, d, c and c * 7) for s, d, c in CAPS])):
         assert a[1:] == pytest.approx(b[1:])
+
+
+def risk(returns, weights):
+    """Mean of the portfolio's variance and of its variance without correlation."""
+    x, w = np.array(returns), np.array(weights)
+    return (np.var(w @ x, ddof=1) + w ** 2 @ np.var(x, axis=1, ddof=1)) / 2
+
+
+@pytest.mark.parametrize("tickers, days", [(2, 2), (6, 30), (60, 8), (300, 19)])
+def test_no_move_of_weight_lowers_the_risk(spark, tickers, days):
+    draw = np.random.default_rng(tickers)
+    x = draw.normal(0, 0.01, days) * draw.normal(1, 0.5, (tickers, 1)) + draw.normal(0, 0.02, (tickers, days)) * draw.lognormal(0, 1, (tickers, 1))
+    histories = spark.createDataFrame([(f"{i:03}", r.tolist()) for i, r in enumerate(x)], "ticker string, returns array<double>")
+    weights = np.array([r.weight for r in portfolios.minimum_variance(histories).orderBy("ticker").collect()])
+    assert weights.min() >= 0 and weights.sum() == pytest.approx(1, abs=1e-9)
+    # by convexity the smallest risk is at least this one less the steepest gain of any single ticker
+    slope = np.cov(x) @ weights + np.var(x, axis=1, ddof=1) * weights
+    assert slope @ weights - slope.min() <= 1e-3 * risk(x, weights)
+
+
+def test_return_histories_need_every_common_date(spark):
+    closes = {"A": [10.0, 20.0, 10.0, 20.0], "B": [1.0, 1.0, 2.0, 3.0], "flat": [5.0] * 4, "gap": [5.0, 6.0, "none", 7.0], "once": ["none"] * 3 + [4.0],
+              "A2": ["none"] * 2 + [0.0, None]}
+    got = {r.ticker: r.returns for r in portfolios.return_histories(candles(spark, closes)).collect()}
+    assert got == {"A": [1.0, -0.5, 1.0], "B": [0.0, 1.0, 0.5]}
+    assert portfolios.minimum_variance(portfolios.return_histories(candles(spark, {"A": [1.0, 2.0]}))).count() == 0
