@@ -6,35 +6,53 @@ source with weight *w* gets its block number *j* released at slot ``j / w`` and
 scheduling).  After any number of slots every source then has its share to within
 less than one block.
 
-Weights are whole shares of a period, so the schedule repeats.  One period of fixed
-length is worked out, and every block of every source finds its slot from it.
+The schedule repeats after a period in which every source has a whole number of slots.
+One period is worked out, and every block of every source finds its slot from it.
+Weights with a common denominator are kept exactly; others are rounded to a slot of
+the period, which is at least ``PERIOD`` long and grows with the number of sources.
 """
 
 from __future__ import annotations
 
 import heapq
 from collections.abc import Mapping
-from math import floor
+from fractions import Fraction
+from math import floor, lcm
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stocklake.llm import corpus
 
-#: Slots of a period: weights are rounded to multiples of 1 / PERIOD, and no more sources than this can be mixed.
-PERIOD = 10_000
+#: Fewest slots of a period, and fewest for each source.
+PERIOD, SLOTS_EACH = 10_000, 4
 #: Rows of a source that are ordered together in one task.
 BUCKET_ROWS = 4096
 
 
-def whole_shares(weights: Mapping[str, float], period: int = PERIOD) -> dict[str, int]:
-    """Slots per period of each source, at least one each, in total ``period`` (largest remainders round up)."""
-    if len(weights) > period:
-        raise ValueError(f"{len(weights)} sources, but a period has {period} slots")
-    spare, total = period - len(weights), sum(weights.values())
-    exact = {s: spare * w / total for s, w in weights.items()}
-    shares = {s: 1 + floor(x) for s, x in exact.items()}
-    for s in sorted(exact, key=lambda s: (floor(exact[s]) - exact[s], s))[:period - sum(shares.values())]:
+def period_for(weights: Mapping[str, float]) -> int:
+    """Slots of a period: where a period of about that length can hold the weights exactly, it does."""
+    least, total = max(PERIOD, SLOTS_EACH * len(weights)), sum(map(Fraction, weights.values()))
+    common = 1
+    for w in weights.values():
+        part = Fraction(w) / total
+        simple = part.limit_denominator(least)
+        common = lcm(common, simple.denominator)
+        if common > least or abs(simple - part) > 1e-15:
+            return least
+    return -(-least // common) * common
+
+
+def whole_shares(weights: Mapping[str, float], period: int) -> dict[str, int]:
+    """Slots per period of each source: its exact share rounded down or up, but at least one."""
+    shares, left, total = {}, period, sum(weights.values())
+    ascending = sorted(weights, key=lambda s: (weights[s], s))
+    while ascending and weights[ascending[0]] * left < total * (1 - 1e-12):
+        total -= weights[ascending[0]]
+        shares[ascending.pop(0)], left = 1, left - 1
+    exact = {s: left * weights[s] / total for s in ascending}
+    shares |= {s: max(1, floor(x + 1e-9)) for s, x in exact.items()}
+    for s in sorted(exact, key=lambda s: (shares[s] - exact[s], s))[:period - sum(shares.values())]:
         shares[s] += 1
     return shares
 
@@ -81,15 +99,14 @@ def mix(documents: DataFrame, weights: Mapping[str, float] | None = None, block_
     keyed = documents.select(F.struct(*names).alias("row"), F.coalesce("source", F.lit("")).alias("origin"),
                              F.length(text).cast("long").alias("chars"), F.xxhash64("doc_id", text).alias("key"))
     sizes = keyed.groupBy("origin").agg(F.count("*").alias("rows"), F.sum("chars").alias("chars"))
-    rows = sizes.limit(PERIOD + 1).collect()  # one row per source, checked against the period below
+    rows = sizes.collect()  # one row per source
     wanted = target_weights({r.origin: r.chars for r in rows}) if weights is None else weights
     present = {r.origin: wanted[r.origin] for r in rows if wanted.get(r.origin, 0) > 0}
-    if len(rows) > PERIOD:
-        raise ValueError(f"more than {PERIOD} sources")
-    shares = whole_shares(present) if present else {}
-    slots = documents.sparkSession.createDataFrame(
-        [(s, j, shares[s], at) for at, (s, j) in enumerate(schedule(shares))],
-        "origin string, turn int, share int, at int")
+    period = period_for(present) if present else PERIOD
+    shares = whole_shares(present, period) if present else {}
+    spark = documents.sparkSession
+    slots = spark.createDataFrame([(s, j, at) for at, (s, j) in enumerate(schedule(shares))], "origin string, turn int, at int")
+    share = spark.createDataFrame(list(shares.items()), "origin string, share int")
 
     # the random key's leading part cuts each source into buckets that one task can order;
     # sums per bucket say how much text of the source lies before it
@@ -97,15 +114,15 @@ def mix(documents: DataFrame, weights: Mapping[str, float] | None = None, block_
     bucketed = keyed.withColumn("bucket", F.floor((F.shiftrightunsigned("key", 1) / F.lit(2.0 ** 63)) * buckets).cast("int"))
     earlier = Window.partitionBy("origin").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     before = (bucketed.groupBy("origin", "bucket").agg(F.sum("chars").alias("chars"))
-              .select("origin", "bucket", F.coalesce(F.sum("chars").over(earlier), F.lit(0)).alias("before")))
+              .select("origin", "bucket", F.coalesce(F.sum("chars").over(earlier), F.lit(0)).alias("before"))
+              .join(share, "origin", "left"))
     within = Window.partitionBy("origin", "bucket").orderBy(F.shiftrightunsigned("key", 1), "key")
     start = F.col("before") + F.sum("chars").over(within.rowsBetween(Window.unboundedPreceding, 0)) - F.col("chars")
     placed = (bucketed.join(before, ["origin", "bucket"]).withColumn("start", start)
               .withColumn("block", F.floor(F.col("start") / block_chars)))
-    share = F.create_map(*[F.lit(x) for pair in shares.items() for x in pair]) if shares else F.lit(None).cast("map<string,int>")
-    turned = placed.withColumn("turn", (F.col("block") % F.try_element_at(share, F.col("origin"))).cast("int"))
-    slot = F.floor(F.col("block") / F.col("share")) * PERIOD + F.col("at")
-    return (turned.join(F.broadcast(slots), ["origin", "turn"], "left")  # PERIOD rows at most
+    turned = placed.withColumn("turn", (F.col("block") % F.col("share")).cast("int"))
+    slot = F.floor(F.col("block") / F.col("share")) * period + F.col("at")
+    return (turned.join(slots, ["origin", "turn"], "left")
             .select("row.*", slot.alias("slot"), F.col("start").alias("place")))
 
 

@@ -49,6 +49,26 @@ def test_schedule_deviates_by_less_than_a_block():
     assert done == shares
 
 
+@pytest.mark.parametrize("weights", [{"a": 1 / 3, "b": 2 / 3}, {"a": 0.1, "b": 0.2, "c": 0.7}, {f"s{i}": i for i in range(1, 21)}])
+def test_exact_weights_hold_over_many_periods(weights):
+    period, total = source_mixing.period_for(weights), sum(weights.values())
+    shares = source_mixing.whole_shares(weights, period)
+    assert all(abs(1000 * (shares[s] - period * w / total)) < 1e-3 for s, w in weights.items())
+
+
+def test_other_weights_are_rounded_to_one_slot():
+    weights = {f"s{i}": (i + 1) ** 0.5 for i in range(20)} | {"rare": 1e-9}
+    shares = source_mixing.whole_shares(weights, 10_000)
+    assert sum(shares.values()) == 10_000 and shares["rare"] == 1
+    assert all(abs(shares[s] - 10_000 * w / sum(weights.values())) <= 1 for s, w in weights.items())
+
+
+def test_any_number_of_sources(spark):
+    docs = spark.range(20_000).selectExpr("id doc_id", "concat('s', id) source", "'text' text")
+    got = source_mixing.mix(docs).agg(F.count("slot"), F.countDistinct("slot")).first()
+    assert tuple(got) == (20_000, 20_000)
+
+
 def test_mixing_keeps_every_document(spark):
     rows = [(i, "x" * (i % 50), None if i % 7 == 0 else f"s{i % 3}", 1) for i in range(500)] + [(1000, None, "s0", 1), (1000, None, "s0", 1)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string, slot_size int")
