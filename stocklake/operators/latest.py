@@ -58,6 +58,22 @@ def newest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence,
     return pick_per_key(df, keys, order, newest=True, count_as=count_as)
 
 
+def newest_version_per_key(df: DataFrame, keys: Sequence[str], time: str, tie_break: Sequence[str] = (),
+                           count_as: str | None = None) -> DataFrame:
+    """``newest_per_key`` by ``time``, then ``tie_break``, for feeds that land the same values again and again.
+
+    Rows alike in all but ``time`` are first combined into one with the greatest ``time``.  Its
+    state is a time and a count, so Spark hashes the rows instead of sorting every landing,
+    and a task holds one row per version of a key.  Only those versions are sorted, once,
+    after they have been brought together by key.
+    """
+    keys = list(keys)
+    carried = [c for c in df.columns if c not in keys]
+    versions = df.groupBy(*keys, *[c for c in carried if c != time]).agg(F.max(time).alias(time), F.count(F.lit(1)).alias("_rows"))
+    out = versions.repartition(*keys).groupBy(*keys).agg(F.max(_packed([time, *tie_break], carried)).alias("_winner"), F.sum("_rows").alias("_rows"))
+    return out.select(*keys, *[F.col("_winner")[c].alias(c) for c in carried], *([F.col("_rows").alias(count_as)] if count_as else []))
+
+
 def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence) -> DataFrame:
     return pick_per_key(df, keys, order, newest=False)
 

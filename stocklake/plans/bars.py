@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from stocklake import schemas
 from stocklake.functions.numbers import nan_to_null, volume_or_null, volume_or_zero
 from stocklake.functions.times import format_iso, wall_clock
-from stocklake.operators.latest import newest_per_key
+from stocklake.operators.latest import newest_version_per_key
 from stocklake.operators.wide import union_frames
 from stocklake.session import work_path
 from stocklake.sinks import tables
@@ -161,8 +161,7 @@ def latest_revision(bar_feed: DataFrame) -> DataFrame:
     landing of the bar, repeats included.  Volume stays NULL when missing.
     """
     bars = clean_bars(bar_feed, missing_volume_as_zero=False).drop("date")
-    out = newest_per_key(bars, ["ticker", "interval", "ts"], ["fetched_at", *BAR_TIE_BREAK],
-                         count_as="landings")
+    out = newest_version_per_key(bars, ["ticker", "interval", "ts"], "fetched_at", BAR_TIE_BREAK, count_as="landings")
     return out.select(*schemas.COMPACT_BARS.names)
 
 

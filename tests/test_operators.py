@@ -1,7 +1,8 @@
 import datetime as dt
+import random
 
 from stocklake.operators.asof import asof_latest
-from stocklake.operators.latest import first_per_key, newest_per_key, top_one
+from stocklake.operators.latest import first_per_key, newest_per_key, newest_version_per_key, top_one
 
 # Rows below are made up for the test.
 NAN = float("nan")
@@ -17,6 +18,15 @@ def test_newest_per_key_orders_nulls_low_and_nan_high(spark):
     assert first == {"a": "z", "b": "p", "c": "r"}
 
 
+def test_newest_version_equals_newest_row(spark):
+    draw = random.Random(3)
+    rows = [(draw.choice("ab"), draw.choice([None, 1, 2, 3]), draw.choice([None, 1.0, NAN]), draw.choice("xy")) for _ in range(60)]
+    df = spark.createDataFrame(rows + rows[:9], "k string, t int, m double, v string").repartition(4)
+    for keys in (["k"], ["k", "v"]):
+        expected = newest_per_key(df, keys, ["t", "m"], count_as="n").collect()
+        assert sorted(map(repr, newest_version_per_key(df, keys, "t", ["m"], count_as="n").collect())) == sorted(map(repr, expected))
+
+
 def test_top_one_and_empty_input(spark):
     df = spark.createDataFrame([(1, "a"), (3, "b"), (2, "c")], "t int, v string")
     assert [tuple(r) for r in top_one(df, ["t"]).collect()] == [(3, "b")]
