@@ -1,5 +1,7 @@
 """Physical-plan checks: filters reach the scan, and only HTML parsing runs Python."""
 
+import pytest
+
 from stocklake.plans import bars, candles, fundamentals, quality
 
 
@@ -39,3 +41,15 @@ def test_only_html_parsing_runs_python(spark, data_root):
     for df in (candles.daily_vwap(spark, base), fundamentals.symbol_lookup(spark, base),
                quality.bar_gap_report(spark, base)):
         assert "Python" not in plan_text(df) and "Pandas" not in plan_text(df)
+
+
+@pytest.mark.parametrize("report", [
+    quality.approx_bar_volume_quantiles,
+    lambda spark, folder: bars.latest_revision(bars.read_table(spark, folder, "bar_feed")),
+])
+def test_landings_are_combined_without_sorting_them(spark, data_root, report):
+    lines = plan_text(report(spark, str(data_root / "sf0.001"))).splitlines()
+    scan = next(i for i, line in enumerate(lines) if "FileScan parquet [ticker" in line)
+    shuffle = max(i for i in range(scan) if "Exchange" in lines[i])
+    stage = "\n".join(lines[shuffle + 1:scan])
+    assert "HashAggregate" in stage and "Sort" not in stage
