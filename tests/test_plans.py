@@ -48,6 +48,7 @@ def test_only_html_parsing_runs_python(spark, data_root):
     lambda spark, folder: bars.latest_revision(bars.read_table(spark, folder, "bar_feed")),
     candles.bar_volume_profile,
     candles.daily_vwap,
+    candles.hourly_resample,
 ])
 def test_landings_are_combined_without_sorting_them(spark, data_root, report):
     lines = plan_text(report(spark, str(data_root / "sf0.001"))).splitlines()
