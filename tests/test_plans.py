@@ -49,6 +49,7 @@ def test_only_html_parsing_runs_python(spark, data_root):
     candles.bar_volume_profile,
     candles.daily_vwap,
     candles.hourly_resample,
+    candles.interval_reconciliation,
 ])
 def test_landings_are_combined_without_sorting_them(spark, data_root, report):
     lines = plan_text(report(spark, str(data_root / "sf0.001"))).splitlines()
