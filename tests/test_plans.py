@@ -2,7 +2,7 @@
 
 import pytest
 
-from stocklake.plans import bars, candles, fundamentals, quality
+from stocklake.plans import bars, candles, fundamentals, quality, risk
 
 
 def plan_text(df):
@@ -50,6 +50,7 @@ def test_only_html_parsing_runs_python(spark, data_root):
     candles.daily_vwap,
     candles.hourly_resample,
     candles.interval_reconciliation,
+    risk.volatility_forecast,
 ])
 def test_landings_are_combined_without_sorting_them(spark, data_root, report):
     lines = plan_text(report(spark, str(data_root / "sf0.001"))).splitlines()
