@@ -51,6 +51,7 @@ def test_only_html_parsing_runs_python(spark, data_root):
     candles.hourly_resample,
     candles.interval_reconciliation,
     risk.volatility_forecast,
+    risk.realized_volatility,
 ])
 def test_landings_are_combined_without_sorting_them(spark, data_root, report):
     lines = plan_text(report(spark, str(data_root / "sf0.001"))).splitlines()
