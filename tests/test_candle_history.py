@@ -50,3 +50,8 @@ def test_newest_versions_are_the_daily_candles(spark, data_root):
         path = str(data_root / folder)
         newest = candles.candle_history(spark, path).where("known_to IS NULL").select("ticker", "date", *VALUES)
         assert sorted(newest.collect(), key=repr) == sorted(candles.daily_candle_rollup(spark, path).collect(), key=repr)
+
+
+def test_landings_are_shuffled_once(spark):
+    plan = candle_versions(landed(spark, [("A", DAY, DAY, 1.0, 1.0, 1.0, 1.0, 1)]))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
