@@ -144,7 +144,7 @@ def cluster(vectors: DataFrame, clusters: int = 8, rounds: int = 10, scale: int
     assigned = corpus.store(corpus.map_rows(kept, rows, ASSIGNED), "assigned-vectors")
     inertia = {r["cluster"]: r["inertia"] for r in assigned.groupBy("cluster").agg(F.sum("distance").alias("inertia")).collect()}
     described = assigned.sparkSession.createDataFrame(
-        [(c, inertia.get(c), sum(x or 0 for x in inertia.values()), ",".join(map(str, x))) for c, x in enumerate(centroids)],
+        [(c, inertia.get(c), sum((x or 0 for x in inertia.values()), Decimal(0)), ",".join(map(str, x))) for c, x in enumerate(centroids)],
         "cluster int, cluster_inertia decimal(38,0), inertia decimal(38,0), centroid string")
     return assigned.join(F.broadcast(described), "cluster").select(  # one row for each cluster
         "vec_id", "cluster", *[F.col(c).try_cast("long").alias(c) for c in ("distance", "cluster_inertia", "inertia")],
