@@ -131,6 +131,7 @@ def confirmed(pairs: DataFrame, documents: DataFrame, least: float) -> DataFrame
         for left, right, left_texts, right_texts in batches:
             links = [(a, b) for a, b, x, y in zip(left, right, left_texts, right_texts) if similarity(runs(x), runs(y), least)]
             yield {"a": [a for a, _ in links], "b": [b for _, b in links]}
+        _word.cache_clear()
 
     return corpus.map_rows(both.select("a", "b", "text_a", "text_b"), rows, "a long, b long")
 
@@ -150,6 +151,7 @@ def member_runs(members: DataFrame, documents: DataFrame) -> DataFrame:
     def rows(batches: Iterator[list]) -> Iterator[dict]:
         for docs, roots, some in batches:
             yield {"doc": docs, "root": roots, "runs": [labelled_runs(t).view(np.int64) for t in some]}
+        _word.cache_clear()
 
     return corpus.store(corpus.map_rows(members.join(texts, "doc").select("doc", "root", "text"), rows,
                                         "doc long, root long, runs array<long>"), "runs")

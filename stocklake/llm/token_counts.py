@@ -16,7 +16,6 @@ a text can be combined pairwise in a tree, as a parallel prefix scan does.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
 from pathlib import Path
 from typing import NamedTuple
 
@@ -88,7 +87,7 @@ class CountingTransducer:
         return whole.tokens + self.emitted([whole.head, whole.tail or ""])
 
 
-@lru_cache(maxsize=2)
+@corpus.kept_between_tasks(maxsize=2)
 def transducer(tokenizer_json: str) -> CountingTransducer:
     """One machine per Python worker, so later tasks find its transitions compiled."""
     return CountingTransducer(tokenizer_json)

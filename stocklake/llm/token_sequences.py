@@ -15,7 +15,6 @@ import uuid
 import zlib
 from array import array
 from collections.abc import Iterator, Sequence
-from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -109,7 +108,7 @@ def batches_of(texts: list[str]) -> Iterator[list[str]]:
         yield texts[first:]
 
 
-@lru_cache(maxsize=2)
+@corpus.kept_between_tasks(maxsize=2)
 def encoder(tokenizer_json: str) -> PieceEncoder:
     return PieceEncoder(tokenizer_json)
 

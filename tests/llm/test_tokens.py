@@ -66,3 +66,31 @@ def test_files_hold_every_document_in_order(spark, texts, tmp_path, length):
 def test_no_documents_no_files(texts, tmp_path):
     parts = write_sequences(texts([]), corpus.tokenizer_file("byte_bpe_50k.json"), str(tmp_path))
     assert parts.count() == 0 and read_sequences(parts, str(tmp_path)).count() == 0
+
+
+def test_python_workers_free_what_another_operator_kept():
+    built = []
+
+    @corpus.kept_between_tasks(maxsize=1)
+    def table(name):
+        built.append(name)
+        return name
+
+    for operator in ("tokens", "tokens", "duplicates", "tokens"):
+        corpus.start_task(operator)
+        if operator == "tokens":
+            table("pieces")
+    assert built == ["pieces", "pieces"]  # kept for the second task, freed for the duplicates
+
+
+def test_long_texts_reach_python_in_small_batches(texts):
+    def sizes(batches):
+        for ids, some in batches:
+            yield {"n": [sum(map(len, some))]}
+
+    documents = texts([(i, "long text " * 100_000) for i in range(24)]).coalesce(1)
+    before = documents.sparkSession.conf.get("spark.sql.execution.arrow.maxBytesPerBatch")
+    stored = corpus.store(corpus.map_rows(documents.select("doc_id", "text"), sizes, "n long"), "sizes")
+    found = [r["n"] for r in stored.collect()]
+    assert sum(found) == 24_000_000 and max(found) < 12_000_000
+    assert documents.sparkSession.conf.get("spark.sql.execution.arrow.maxBytesPerBatch") == before
